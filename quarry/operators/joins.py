@@ -1,0 +1,57 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A sort-merge join sends every row of a key to one task; if one user or
+seller holds a third of a 100 TB log, that task never finishes.  The
+frequent keys are found first with ``DataFrame.stat.freqItems`` (a
+Misra-Gries style counter: one pass, memory bounded by ``1 / support``
+values, so at most ``1 / support`` keys come back).  Rows of those keys are
+joined against a broadcast of their dimension rows, which is bounded by the
+same number because the dimension side holds one row per key.  All other
+rows take an ordinary shuffle join, which adaptive execution can still
+re-plan.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_SUPPORT = 0.001  # a key is "hot" from 0.1% of the rows; at most 1,000 such keys
+
+
+def hot_keys(df: DataFrame, key: str, support: float = DEFAULT_SUPPORT) -> list:
+    """A superset of the non-null values of ``key`` holding at least ``support`` of the rows.
+
+    The result holds at most about ``1 / support`` values.
+    """
+    found = (df.select(key).where(F.col(key).isNotNull())
+             .stat.freqItems([key], support).first())
+    return sorted(v for v in (found[0] if found else []) if v is not None)
+
+
+def skew_aware_join(big: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                    support: float = DEFAULT_SUPPORT) -> DataFrame:
+    """Join ``big`` to ``dim`` (one row per ``key``) without a hot-key straggler.
+
+    ``how`` is ``inner`` or ``left`` (rows of ``big`` are kept).
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how!r}")
+    hot = hot_keys(big, key, support)
+    if not hot:
+        return big.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
+    not_hot = F.coalesce(~is_hot, F.lit(True))  # null keys are never hot
+    hot_rows = big.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
+    other_rows = big.where(not_hot).join(dim.where(not_hot), key, how)
+    return hot_rows.unionByName(other_rows)
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast if it holds at most ``max_rows`` rows.
+
+    The count is exact (a small job over a small table); above the bound the
+    frame is returned unmarked and the join falls back to a shuffle.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
