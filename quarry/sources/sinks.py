@@ -93,6 +93,16 @@ def write_centres(history: DataFrame, path: str) -> None:
      .write.mode("overwrite").partitionBy("iteration").text(path))
 
 
+def write_centre_iteration(centres: DataFrame, path: str, iteration: int) -> None:
+    """Write one iteration's centres into ``<path>/iteration=<i>``, leaving the others."""
+    value = F.concat_ws(",", F.col("cluster_id").cast("string"),
+                        F.col("n_points").cast("string"),
+                        F.array_join(F.transform("center", lambda x: x.cast("string")), ","))
+    (centres.select("cluster_id", value.alias("value"))
+     .repartition(1).sortWithinPartitions("cluster_id").select("value")
+     .write.mode("overwrite").text(f"{path.rstrip('/')}/iteration={iteration}"))
+
+
 def read_centres(spark: SparkSession, path: str) -> DataFrame:
     """Read centre folders back into ``iteration, cluster_id, n_points, center``."""
     raw = spark.read.text(path)

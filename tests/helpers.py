@@ -22,7 +22,7 @@ def _norm(value, digits: int):
     if isinstance(value, float):
         if math.isnan(value):
             return ("nan",)
-        return round(value, digits)
+        return float(f"{value:.{digits + 4}g}")
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v, digits) for v in value)
     if isinstance(value, dict):
