@@ -176,6 +176,15 @@ def approx_distinct_buyers(log: DataFrame, rsd: float = 0.01) -> DataFrame:
                  .alias("buyers_estimate")))
 
 
+def approx_top_items(log: DataFrame, report_share: float = 0.005,
+                     support: float = 0.001) -> DataFrame:
+    """Items above ``report_share`` of the non-click rows, found in bounded memory."""
+    from quarry.operators.sketches import heavy_hitters
+
+    acted = log.where(F.col("action_type") != CLICK).select("item_id")
+    return heavy_hitters(acted, "item_id", report_share, support)
+
+
 def user_seller_features(rows: DataFrame) -> DataFrame:
     """One row per (user, seller): chosen age and gender, action counts, gender indicators.
 

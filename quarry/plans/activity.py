@@ -126,6 +126,11 @@ def approx_distinct_buyers_by_seller(spark: SparkSession, data_dir: str) -> Data
     return act.approx_distinct_buyers(read_table(spark, data_dir, "user_log"))
 
 
+def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items above 0.5% of the non-click rows of ``user_log``, in bounded memory."""
+    return act.approx_top_items(read_table(spark, data_dir, "user_log"))
+
+
 # --- jobs with explicit paths ---------------------------------------------
 
 def validate_activity_job(spark: SparkSession, lines_path: str, out_path: str) -> dict:
@@ -216,7 +221,7 @@ WHERE len(string_split(line, ',')) <> 9
 """
 
 
-def _top_sql(rows: str, key: str, where: str, limit: str = "LIMIT 100") -> str:
+def top_by_count_sql(rows: str, key: str, where: str, limit: str = "LIMIT 100") -> str:
     return f"""
 WITH acc AS ({rows}),
 counts AS (SELECT {key}, count(*) AS n FROM acc
@@ -226,15 +231,15 @@ FROM counts ORDER BY n DESC, {key} {limit}
 """
 
 
-POPULAR_ITEMS_SQL = _top_sql(ACCEPTED_ACTIVITY_SQL, "item_id", "TRUE")
-POPULAR_SELLERS_SQL = _top_sql(ACCEPTED_ACTIVITY_SQL, "seller_id",
+POPULAR_ITEMS_SQL = top_by_count_sql(ACCEPTED_ACTIVITY_SQL, "item_id", "TRUE")
+POPULAR_SELLERS_SQL = top_by_count_sql(ACCEPTED_ACTIVITY_SQL, "seller_id",
                                "age_range BETWEEN 0 AND 3")
-POPULAR_SELLERS_MISSING_AGE_SQL = _top_sql(
+POPULAR_SELLERS_MISSING_AGE_SQL = top_by_count_sql(
     ACCEPTED_ACTIVITY_SQL, "seller_id", "age_range IS NULL OR age_range BETWEEN 0 AND 3")
 ITEM_SCORES_SQL = f"""
-SELECT item_id, n, rank FROM ({_top_sql(ACCEPTED_ACTIVITY_SQL, "item_id", "TRUE", limit="")})
+SELECT item_id, n, rank FROM ({top_by_count_sql(ACCEPTED_ACTIVITY_SQL, "item_id", "TRUE", limit="")})
 """
-POPULAR_BRANDS_SQL = _top_sql("SELECT * FROM user_log", "brand_id", "TRUE")
+POPULAR_BRANDS_SQL = top_by_count_sql("SELECT * FROM user_log", "brand_id", "TRUE")
 
 ACTION_TYPE_COUNTS_SQL = """
 SELECT action_type, count(*) AS n_rows, count(DISTINCT user_id) AS n_users
