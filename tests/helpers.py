@@ -22,7 +22,7 @@ def _norm(value, digits: int):
     if isinstance(value, float):
         if math.isnan(value):
             return ("nan",)
-        return float(f"{value:.{digits + 4}g}")
+        return value
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v, digits) for v in value)
     if isinstance(value, dict):
@@ -32,13 +32,29 @@ def _norm(value, digits: int):
     return value
 
 
-def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+def _sort_key(value, digits: int):
+    # Floats sort by their leading digits so that two engines' last-bit
+    # differences cannot change the order rows are paired in.
+    if isinstance(value, float):
+        return (False, f"{value:.{digits}g}")
+    if isinstance(value, tuple):
+        return (False, tuple(_sort_key(v, digits) for v in value))
+    return (value is None, repr(value))
 
 
 def normalise(rows, digits: int = 6):
     out = [tuple(_norm(v, digits) for v in row) for row in rows]
-    return sorted(out, key=lambda r: tuple((v is None, repr(v)) for v in r))
+    return sorted(out, key=lambda r: tuple(_sort_key(v, digits) for v in r))
+
+
+def _close(a, b, digits: int) -> bool:
+    if isinstance(a, float) and isinstance(b, (int, float)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=10.0 ** -(digits + 3), abs_tol=10.0 ** -(digits + 3))
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return _close(b, a, digits)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, digits) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df):
@@ -52,8 +68,8 @@ def duck_rows(con, sql: str):
 def assert_same_rows(actual, expected, digits: int = 6):
     a, e = normalise(actual, digits), normalise(expected, digits)
     assert len(a) == len(e), f"row counts differ: {len(a)} != {len(e)}"
-    if a != e:
-        bad = [(x, y) for x, y in zip(a, e) if x != y][:5]
+    if not _close(tuple(a), tuple(e), digits):
+        bad = [(x, y) for x, y in zip(a, e) if not _close(x, y, digits)][:5]
         raise AssertionError(f"rows differ, first mismatches: {bad}")
 
 
