@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from quarry.operators import activity as act
 from quarry.sources.activity import (accepted_activity, classify_lines,
                                      rejected_activity)
-from quarry.sources.sinks import write_csv_rows, write_key_counts
+from quarry.sources.sinks import (read_csv_with_header, write_csv_rows, write_csv_with_header,
+                                  write_key_counts)
 from quarry.sources.tables import read_table
 
 
@@ -182,17 +183,49 @@ def flatten_activity_job(spark: SparkSession, log_path: str, info_path: str,
     write_csv_rows(flat, out_path)
 
 
+LOG_TYPES = {"user_id": "bigint", "item_id": "bigint", "cat_id": "bigint",
+             "seller_id": "bigint", "brand_id": "bigint", "time_stamp": "string",
+             "action_type": "int"}
+INFO_TYPES = {"user_id": "bigint", "age_range": "int", "gender": "int"}
+
+
 def known_buyer_report_job(spark: SparkSession, log_path: str, info_path: str,
-                           by: str = "gender") -> DataFrame:
+                           by: str = "gender", fmt: str = "parquet") -> DataFrame:
     """Register the log and profiles as views and return the share report.
 
-    The views ``user_log`` and ``user_info`` stay queryable in SQL.
+    ``fmt`` is ``parquet`` or ``csv`` (files with a header line, converted
+    by column name).  The views ``user_log`` and ``user_info`` stay
+    queryable in SQL.
     """
-    spark.read.parquet(log_path).createOrReplaceTempView("user_log")
-    spark.read.parquet(info_path).createOrReplaceTempView("user_info")
+    if fmt == "csv":
+        log = read_csv_with_header(spark, log_path, LOG_TYPES)
+        info = read_csv_with_header(spark, info_path, INFO_TYPES)
+    elif fmt == "parquet":
+        log, info = spark.read.parquet(log_path), spark.read.parquet(info_path)
+    else:
+        raise ValueError(f"unknown format {fmt!r}")
+    log.createOrReplaceTempView("user_log")
+    info.createOrReplaceTempView("user_info")
     return act.known_buyer_shares(spark.table("user_log"), spark.table("user_info"), by)
 
 
+def ranking_csv_job(spark: SparkSession, lines_path: str, out_path: str,
+                    key: str = "item_id", k: int = 100) -> None:
+    """Rank items (or sellers, ``key="seller_id"``) from raw lines into a CSV with a header.
+
+    The columns are ``rank``, the key and ``n``; one file, in rank order.
+    """
+    rows = accepted_activity(spark.read.parquet(lines_path))
+    if key == "item_id":
+        ranked = act.popular_items(rows, k)
+    elif key == "seller_id":
+        ranked = act.popular_sellers(rows, k)
+    else:
+        raise ValueError(f"cannot rank by {key!r}")
+    write_csv_with_header(ranked.select("rank", key, "n"), out_path,
+                          order=[F.col("rank")], single_file=True)
+
+
 # --- reference SQL ----------------------------------------------------------
 
 ACCEPTED_ACTIVITY_SQL = """

@@ -7,7 +7,8 @@ Formats:
 * pair lists: ``[a,b]<TAB>[x,y]``;
 * centres: ``id,count,x1,...,xd``, one folder per iteration;
 * labelled points: ``x1,...,xd<TAB>cluster_id``;
-* headerless comma-separated rows, a null written as ``""``.
+* headerless comma-separated rows, a null written as ``""``;
+* comma-separated tables with a header of real column names.
 
 Small ranked results are written as one sorted file.  Large results are
 range-partitioned by their order, so the part files, read in name order,
@@ -82,6 +83,40 @@ def read_csv_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
             .option("quote", "\u0000").csv(path))
 
 
+def write_csv_with_header(df: DataFrame, path: str, order: Sequence[Column] | None = None,
+                          single_file: bool = False) -> None:
+    """Comma-separated rows under a header of the column names, nulls left empty.
+
+    ``single_file`` is for small results such as a top-k ranking.
+    """
+    out = df
+    if single_file:
+        out = out.repartition(1)
+        if order is not None:
+            out = out.sortWithinPartitions(*order)
+    elif order is not None:
+        out = out.orderBy(*order)
+    out.write.mode("overwrite").option("header", True).csv(path)
+
+
+def read_csv_with_header(spark: SparkSession, path: str,
+                         types: dict[str, str] | None = None) -> DataFrame:
+    """Read comma-separated files whose first line names the columns.
+
+    Every column is read as text, then the columns named in ``types`` are
+    converted with ``try_cast`` by name, so a field that does not parse
+    becomes null instead of failing the job; column order in the file does
+    not matter.  Other columns stay text.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    types = types or {}
+    missing = sorted(set(types) - set(raw.columns))
+    if missing:
+        raise ValueError(f"columns {missing} are not in the header of {path}")
+    return raw.select(*[F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c)
+                        for c in raw.columns])
+
+
 def write_centres(history: DataFrame, path: str) -> None:
     """Centres as ``id,count,x1,...,xd`` lines in a folder per iteration."""
     value = F.concat_ws(",", F.col("cluster_id").cast("string"),
