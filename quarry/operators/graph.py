@@ -130,10 +130,12 @@ def recommendations(edges: DataFrame, k: int = 10) -> DataFrame:
     so a popular person's candidates are cut to ``k`` per task first.
     """
     counts = pair_counts(edges)
-    both = counts.select(F.col("person_a").alias("person"), F.col("person_b").alias("candidate"),
-                         "n_common").unionByName(
-        counts.select(F.col("person_b").alias("person"), F.col("person_a").alias("candidate"),
-                      "n_common"))
+    # Each counted pair gives a row for both people, from one pass.
+    both = counts.select(F.explode(F.array(
+        F.struct(F.col("person_a").alias("person"), F.col("person_b").alias("candidate"),
+                 "n_common"),
+        F.struct(F.col("person_b").alias("person"), F.col("person_a").alias("candidate"),
+                 "n_common"))).alias("_row")).select("_row.*")
     listed = edges.select("person", F.col("friend").alias("candidate"))
     fresh = both.join(listed, ["person", "candidate"], "left_anti")
     order = Window.partitionBy("person").orderBy(F.col("n_common").desc(), F.col("candidate"))

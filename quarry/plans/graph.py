@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import graph
+from quarry.session import checkpoint_root
 from quarry.sources.sinks import write_pair_lists
 from quarry.sources.tables import read_table
 
@@ -18,6 +19,19 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.friend_edges(_lines(spark, data_dir))
 
 
+def _stored(edges: DataFrame) -> DataFrame:
+    """``edges`` computed once and written to the shared checkpoint folder.
+
+    Pair generation reads the edges several times (group sizes, frequent
+    owners, both sides of the self-join, the listed-friend filter); reading
+    a stored copy avoids parsing the lines and de-duplicating them again in
+    every branch, and a lost executor does not send the job back to the raw
+    lines.
+    """
+    checkpoint_root(edges.sparkSession)
+    return edges.checkpoint(eager=True)
+
+
 def friend_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct directed person-friend edges of all lists."""
     return _edges(spark, data_dir)
@@ -30,12 +44,12 @@ def friend_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def common_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owners of lists naming both people, for every pair named together."""
-    return graph.common_friends(_edges(spark, data_dir))
+    return graph.common_friends(_stored(_edges(spark, data_dir)))
 
 
 def common_friends_symmetric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Common friends after mirroring every listed friendship."""
-    return graph.common_friends(graph.symmetric_edges(_edges(spark, data_dir)))
+    return graph.common_friends(_stored(graph.symmetric_edges(_edges(spark, data_dir))))
 
 
 def common_friends_unmerged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +69,12 @@ def friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_common_friend_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 pairs with the most common friends."""
-    return graph.top_common_pairs(_edges(spark, data_dir), 100)
+    return graph.top_common_pairs(_stored(_edges(spark, data_dir)), 100)
 
 
 def friend_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten not-yet-listed people per person, by common friends."""
-    return graph.recommendations(_edges(spark, data_dir), 10)
+    return graph.recommendations(_stored(_edges(spark, data_dir)), 10)
 
 
 def read_friend_lines(spark: SparkSession, input_path: str | list[str]) -> DataFrame:
