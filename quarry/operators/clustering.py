@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from quarry.functions.vectors import euclidean, hamming, sign_pattern, squared_distance_to
 
 MAX_CENTRES = 10_000
+MAX_HISTORY_ROWS = 1_000_000  # centre rows (steps times k) a saved history may hold
 
 HISTORY_SCHEMA = "iteration int, cluster_id int, n_points bigint, center array<double>"
 
@@ -153,8 +154,11 @@ def history_frame(spark: SparkSession, history: Sequence[Sequence[Centre]]) -> D
 
 def history_from_frame(frame: DataFrame) -> list[list[Centre]]:
     """Rebuild the iterations 0..m of a history table; they must be contiguous."""
+    bound = MAX_HISTORY_ROWS
     rows = frame.select("iteration", "cluster_id", "n_points", "center") \
-        .limit(MAX_CENTRES * 10_000).collect()
+        .limit(bound + 1).collect()
+    if len(rows) > bound:
+        raise ValueError(f"saved history holds more than {bound} centre rows")
     by_iteration: dict[int, list[Centre]] = {}
     for r in rows:
         by_iteration.setdefault(int(r[0]), []).append(

@@ -162,8 +162,10 @@ def table_cells(spark: SparkSession, name: str) -> DataFrame:
 def store_latest_cells(spark: SparkSession, writes: DataFrame, families: DataFrame,
                        name: str, replace: bool = False) -> DataFrame:
     """Create the table from the family list and load every write into it."""
-    fams = {r.family: int(r.added_version) for r in families.limit(ops.MAX_FAMILIES + 1)
-            .collect()}
+    rows = families.limit(ops.MAX_FAMILIES + 1).collect()
+    if len(rows) > ops.MAX_FAMILIES:
+        raise ValueError(f"more than {ops.MAX_FAMILIES} declared families")
+    fams = {r.family: int(r.added_version) for r in rows}
     create_table(spark, name, fams, replace=replace)
     upsert(spark, name, writes)
     return table_cells(spark, name)
