@@ -51,6 +51,12 @@ def popular_sellers_missing_age(spark: SparkSession, data_dir: str) -> DataFrame
     return act.popular_sellers(activity_rows(spark, data_dir), 100, include_missing_age=True)
 
 
+def popular_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 100 categories by non-click actions in the raw activity log."""
+    counts = act.non_click_counts(activity_rows(spark, data_dir), "cat_id")
+    return act.ranked_by_count(counts, "cat_id", 100)
+
+
 def item_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item ranked by non-click actions, for joining to other tables."""
     counts = act.non_click_counts(activity_rows(spark, data_dir), "item_id")
@@ -269,6 +275,7 @@ POPULAR_SELLERS_SQL = top_by_count_sql(ACCEPTED_ACTIVITY_SQL, "seller_id",
                                "age_range BETWEEN 0 AND 3")
 POPULAR_SELLERS_MISSING_AGE_SQL = top_by_count_sql(
     ACCEPTED_ACTIVITY_SQL, "seller_id", "age_range IS NULL OR age_range BETWEEN 0 AND 3")
+POPULAR_CATEGORIES_SQL = top_by_count_sql(ACCEPTED_ACTIVITY_SQL, "cat_id", "TRUE")
 ITEM_SCORES_SQL = f"""
 SELECT item_id, n, rank FROM ({top_by_count_sql(ACCEPTED_ACTIVITY_SQL, "item_id", "TRUE", limit="")})
 """

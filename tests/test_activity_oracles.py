@@ -13,6 +13,7 @@ CASES = [
     (plan.popular_items, plan.POPULAR_ITEMS_SQL),
     (plan.popular_sellers, plan.POPULAR_SELLERS_SQL),
     (plan.popular_sellers_missing_age, plan.POPULAR_SELLERS_MISSING_AGE_SQL),
+    (plan.popular_categories, plan.POPULAR_CATEGORIES_SQL),
     (plan.item_scores, plan.ITEM_SCORES_SQL),
     (plan.popular_brands, plan.POPULAR_BRANDS_SQL),
     (plan.action_type_counts, plan.ACTION_TYPE_COUNTS_SQL),
