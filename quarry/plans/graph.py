@@ -89,13 +89,16 @@ def read_friend_lines(spark: SparkSession, input_path: str | list[str]) -> DataF
 
 
 def common_friends_job(spark: SparkSession, input_path: str | list[str], output_path: str,
-                       adjacency_path: str, symmetric: bool = False) -> dict:
+                       merged_path: str, symmetric: bool = False) -> dict:
     """Common friends from list files, with merged lists saved between stages.
 
-    Stage one merges every person's lines and writes the adjacency table to
-    ``adjacency_path``; stage two reads it back, pairs the lists and writes
-    ``[a,b]<TAB>[x,y]`` lines ordered by a then b.  Returns the number of
-    lines read.
+    Stage one merges every person's lines and writes the merged lists to
+    ``merged_path`` in long form: one ``person, friend`` row per listed
+    friend, de-duplicated and sorted by person then friend.  No list is
+    gathered into one row, so a person listing a large share of all names
+    does not become one huge record.  Stage two reads the lists back, pairs
+    them and writes ``[a,b]<TAB>[x,y]`` lines ordered by a then b.  Returns
+    the number of lines read.
     """
     seen = Observation("friend_lines")
     lines = read_friend_lines(spark, input_path).observe(
@@ -103,13 +106,16 @@ def common_friends_job(spark: SparkSession, input_path: str | list[str], output_
     edges = graph.friend_edges(lines)
     if symmetric:
         edges = graph.symmetric_edges(edges)
-    graph.adjacency(edges).write.mode("overwrite").parquet(adjacency_path)
-    merged = spark.read.parquet(adjacency_path).select(
-        "person", F.explode("friends").alias("friend"))
-    write_pair_lists(graph.common_friends(merged), output_path)
+    edges.orderBy("person", "friend").write.mode("overwrite").parquet(merged_path)
+    write_pair_lists(graph.common_friends(read_merged_lists(spark, merged_path)), output_path)
     return dict(seen.get)
 
 
+def read_merged_lists(spark: SparkSession, merged_path: str) -> DataFrame:
+    """The ``person, friend`` rows saved by ``common_friends_job``."""
+    return spark.read.parquet(merged_path).select("person", "friend")
+
+
 # --- reference SQL ----------------------------------------------------------
 
 _PARSED_SQL = r"""

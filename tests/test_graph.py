@@ -78,8 +78,9 @@ def test_blocked_pairs_equal_plain_self_join(spark):
 
 def test_job_round_trip(spark, sf001, tmp_out):
     out = os.path.join(tmp_out, "pairs")
+    merged = os.path.join(tmp_out, "merged")
     seen = plan.common_friends_job(spark, os.path.join(sf001, "friend_lines.parquet"), out,
-                                   os.path.join(tmp_out, "adjacency"))
+                                   merged)
     assert seen["lines_read"] == spark.read.parquet(
         os.path.join(sf001, "friend_lines.parquet")).count()
     back = read_pair_lists(spark, out)
@@ -87,3 +88,10 @@ def test_job_round_trip(spark, sf001, tmp_out):
     firsts = [(r.value.split("\t")[0]) for r in spark.read.text(out).collect()]
     keys = [tuple(x[1:-1].split(",")) for x in firsts]
     assert keys == sorted(keys)
+    saved = plan.read_merged_lists(spark, merged)
+    assert_same_rows(spark_rows(saved), spark_rows(plan.friend_edges(spark, sf001)))
+    lists = {r.person: r.friends for r in plan.friend_adjacency(spark, sf001).collect()}
+    rebuilt: dict[str, list[str]] = {}
+    for r in saved.collect():
+        rebuilt.setdefault(r.person, []).append(r.friend)
+    assert {p: sorted(f) for p, f in rebuilt.items()} == lists
