@@ -129,9 +129,9 @@ def known_buyer_shares(log: DataFrame, info: DataFrame, by: str) -> DataFrame:
 def attach_profiles(log: DataFrame, info: DataFrame) -> DataFrame:
     """The flat log: each log row with its user's chosen ``age_range`` and ``gender``.
 
-    The profile side has one row per user.  Users that hold a large share
-    of the log are joined through a broadcast of their (bounded) profiles;
-    the rest go through an ordinary shuffle join.
+    The profile side has one row per user.  A user holding a large share of
+    the log is salted, so its rows spread over many join tasks (see
+    ``skew_aware_join``).
     """
     from quarry.operators.joins import skew_aware_join
 

@@ -1,22 +1,28 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A sort-merge join sends every row of a key to one task; if one user or
-seller holds a third of a 100 TB log, that task never finishes.  The
-frequent keys are found first with ``DataFrame.stat.freqItems`` (a
-Misra-Gries style counter: one pass, memory bounded by ``1 / support``
-values, so at most ``1 / support`` keys come back).  Rows of those keys are
-joined against a broadcast of their dimension rows, which is bounded by the
-same number because the dimension side holds one row per key.  All other
-rows take an ordinary shuffle join, which adaptive execution can still
-re-plan.
+A shuffle join sends every row of a key to one task; if one user or seller
+holds a third of a 100 TB log, that task never finishes.  ``skew_aware_join``
+finds the frequent keys first, with ``DataFrame.stat.freqItems`` (a
+Misra-Gries style counter: one pass over the key column, memory bounded by
+``1 / support`` values), then counts exactly how many rows each of those
+candidates holds (one more pass over the key column, at most ``1 / support``
+groups).  A key with more rows than ``rows_per_task`` is salted: its rows on
+the big side get a salt from a hash of the whole row (deterministic, so a
+rerun after a lost executor puts every row in the same place) and its
+dimension rows are copied once per salt.  The join then runs on ``(key,
+salt)`` as one ordinary shuffle join with a single scan of the big side; a
+hot key's rows spread over as many tasks as it has salts, and adaptive
+execution can still split any partition that remains too large.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SUPPORT = 0.001  # a key is "hot" from 0.1% of the rows; at most 1,000 such keys
+DEFAULT_ROWS_PER_TASK = 2_000_000  # rows of one hot key a single join task should take
+MAX_SALTS = 4096  # salts per key; adaptive skew splitting handles what remains
 
 
 def hot_keys(df: DataFrame, key: str, support: float = DEFAULT_SUPPORT) -> list:
@@ -29,22 +35,55 @@ def hot_keys(df: DataFrame, key: str, support: float = DEFAULT_SUPPORT) -> list:
     return sorted(v for v in (found[0] if found else []) if v is not None)
 
 
+def hot_key_counts(df: DataFrame, key: str, support: float = DEFAULT_SUPPORT) -> dict:
+    """Exact row counts of the non-null keys holding at least ``support`` of the rows.
+
+    The candidates of ``hot_keys`` are counted in one grouped pass over the
+    key column; every other key falls into one shared group, so at most
+    ``1 / support + 1`` small rows reach the driver.
+    """
+    candidates = hot_keys(df, key, support)
+    if not candidates:
+        return {}
+    tag = F.when(F.col(key).isin(candidates), F.col(key))
+    rows = df.groupBy(tag.alias("_key")).agg(F.count(F.lit(1)).alias("_n")).collect()
+    total = sum(r["_n"] for r in rows)
+    return {r["_key"]: r["_n"] for r in rows
+            if r["_key"] is not None and r["_n"] >= support * total}
+
+
+def _salt_counts(df: DataFrame, key: str, salts: dict) -> Column:
+    """The number of salts of each row's key: 1 unless the key is in ``salts``."""
+    key_type = df.schema[key].dataType
+    entries = []
+    for value, n in salts.items():
+        entries += [F.lit(value).cast(key_type), F.lit(n)]
+    looked_up = F.try_element_at(F.create_map(*entries), F.col(key))
+    return F.when(F.col(key).isNull(), F.lit(1)).otherwise(F.coalesce(looked_up, F.lit(1)))
+
+
 def skew_aware_join(big: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                    support: float = DEFAULT_SUPPORT) -> DataFrame:
+                    support: float = DEFAULT_SUPPORT,
+                    rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Join ``big`` to ``dim`` (one row per ``key``) without a hot-key straggler.
 
-    ``how`` is ``inner`` or ``left`` (rows of ``big`` are kept).
+    ``how`` is ``inner`` or ``left`` (rows of ``big`` are kept).  The columns
+    are those of ``big.join(dim, key, how)``: the key, the other columns of
+    ``big``, then those of ``dim``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = hot_keys(big, key, support)
-    if not hot:
+    counts = hot_key_counts(big, key, support)
+    salts = {k: min(MAX_SALTS, -(-n // rows_per_task)) for k, n in counts.items()}
+    salts = {k: n for k, n in salts.items() if n > 1}
+    if not salts:
         return big.join(dim, key, how)
-    is_hot = F.col(key).isin(hot)
-    not_hot = F.coalesce(~is_hot, F.lit(True))  # null keys are never hot
-    hot_rows = big.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
-    other_rows = big.where(not_hot).join(dim.where(not_hot), key, how)
-    return hot_rows.unionByName(other_rows)
+    big_salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]),
+                      _salt_counts(big, key, salts)).cast("int")
+    dim_salts = F.explode(F.sequence(F.lit(0), _salt_counts(dim, key, salts) - 1))
+    salted_big = big.withColumn("_salt", big_salt)
+    salted_dim = dim.select("*", dim_salts.alias("_salt"))
+    return salted_big.join(salted_dim, [key, "_salt"], how).drop("_salt")
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
