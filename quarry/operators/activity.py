@@ -164,16 +164,18 @@ def seller_buyer_counts(log: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_purchases")))
 
 
-def approx_distinct_buyers(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buyers per seller.
+def approx_distinct_buyers(log: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct buyers per seller.
 
-    ``rsd`` is the relative standard deviation; 0.01 keeps 16 K registers
-    per seller and a 5% error is five deviations away.
+    ``lg_config_k=14`` keeps a relative standard error of about 0.8%, so a
+    5% error is six deviations away.  Sketches are merged in two levels, so
+    the seller present in every task is not merged by one task alone.
     """
-    return (log.where(F.col("action_type") == PURCHASE)
-            .groupBy("seller_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double")
-                 .alias("buyers_estimate")))
+    from quarry.operators.sketches import approx_distinct
+
+    purchases = log.where(F.col("action_type") == PURCHASE)
+    return approx_distinct(purchases, "user_id", lg_config_k, "buyers_estimate",
+                           by=["seller_id"])
 
 
 def approx_top_items(log: DataFrame, report_share: float = 0.005,

@@ -1,5 +1,9 @@
 """Bounded-memory summaries: heavy hitters and distinct counts.
 
+``approx_distinct`` uses the HyperLogLog sketches of ``hll_sketch_agg`` and
+merges them in two levels, so no single task receives one buffer from every
+input task.
+
 ``heavy_hitters`` finds frequent values in two passes whose memory does not
 grow with the data.  Pass one is ``freqItems`` (a Misra-Gries counter with
 ``1 / support`` slots per task; any value above ``support`` of the rows
@@ -11,11 +15,16 @@ groups, and the reported counts are exact.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import hot_keys
 
+DEFAULT_LG_K = 14  # 16,384 registers: about 0.8% relative standard error
+FAN_IN = 1024  # task buckets merged separately before the final union
+
 
 def heavy_hitters(values: DataFrame, col: str, report_share: float = 0.005,
                   support: float = 0.001, estimate_col: str = "n_estimate") -> DataFrame:
@@ -40,7 +49,23 @@ def heavy_hitters(values: DataFrame, col: str, report_share: float = 0.005,
             .drop("_total"))
 
 
-def approx_distinct(values: DataFrame, col: str, rsd: float = 0.005,
-                    name: str = "estimate") -> DataFrame:
-    """One-row HyperLogLog++ estimate of the distinct values of ``col``."""
-    return values.agg(F.approx_count_distinct(col, rsd).cast("double").alias(name))
+def approx_distinct(values: DataFrame, col: str, lg_config_k: int = DEFAULT_LG_K,
+                    name: str = "estimate", by: Sequence[str] = ()) -> DataFrame:
+    """HyperLogLog estimate of the distinct values of ``col`` (per ``by`` group if given).
+
+    Each input task builds one sketch per group (sketches of few values stay
+    small).  The sketches are first merged per group and task bucket
+    (``spark_partition_id`` modulo ``FAN_IN``), so a group present in every
+    task, or the single group of a global count, is merged by up to
+    ``FAN_IN`` tasks; then the at most ``FAN_IN`` sketches per group are
+    unioned and estimated.  ``lg_config_k`` sets the register count
+    ``2**lg_config_k``; 14 gives a relative standard error of about 0.8%.
+    """
+    bucket = F.pmod(F.spark_partition_id(), F.lit(FAN_IN)).alias("_bucket")
+    partial = (values.select(*by, col, bucket)
+               .groupBy(*by, "_bucket")
+               .agg(F.hll_sketch_agg(col, lg_config_k).alias("_sketch")))
+    union = F.hll_sketch_estimate(F.hll_union_agg("_sketch")).cast("double").alias(name)
+    if by:
+        return partial.groupBy(*by).agg(union)
+    return partial.agg(union)

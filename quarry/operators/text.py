@@ -77,9 +77,13 @@ def token_counters(lines: DataFrame, stop_words: DataFrame | None, col: str = "l
 
 
 def approx_distinct_words(lines: DataFrame, stop_words: DataFrame | None,
-                          col: str = "line", rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog estimate of the number of distinct kept words."""
-    return approx_distinct(kept_words(lines, stop_words, col), "word", rsd, "words_estimate")
+                          col: str = "line", lg_config_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct kept words.
+
+    ``lg_config_k=16`` keeps a relative standard error of about 0.4%.
+    """
+    return approx_distinct(kept_words(lines, stop_words, col), "word", lg_config_k,
+                           "words_estimate")
 
 
 def approx_top_words(lines: DataFrame, stop_words: DataFrame | None, col: str = "line",
