@@ -196,12 +196,14 @@ INFO_TYPES = {"user_id": "bigint", "age_range": "int", "gender": "int"}
 
 
 def known_buyer_report_job(spark: SparkSession, log_path: str, info_path: str,
-                           by: str = "gender", fmt: str = "parquet") -> DataFrame:
+                           by: str = "gender", fmt: str = "parquet",
+                           out_path: str | None = None) -> DataFrame:
     """Register the log and profiles as views and return the share report.
 
     ``fmt`` is ``parquet`` or ``csv`` (files with a header line, converted
     by column name).  The views ``user_log`` and ``user_info`` stay
-    queryable in SQL.
+    queryable in SQL.  With ``out_path`` the report is also written as one
+    CSV file with a header, smallest share first.
     """
     if fmt == "csv":
         log = read_csv_with_header(spark, log_path, LOG_TYPES)
@@ -212,7 +214,11 @@ def known_buyer_report_job(spark: SparkSession, log_path: str, info_path: str,
         raise ValueError(f"unknown format {fmt!r}")
     log.createOrReplaceTempView("user_log")
     info.createOrReplaceTempView("user_info")
-    return act.known_buyer_shares(spark.table("user_log"), spark.table("user_info"), by)
+    report = act.known_buyer_shares(spark.table("user_log"), spark.table("user_info"), by)
+    if out_path is not None:
+        write_csv_with_header(report, out_path, order=[F.col("share"), F.col(by)],
+                              single_file=True)
+    return report
 
 
 def ranking_csv_job(spark: SparkSession, lines_path: str, out_path: str,

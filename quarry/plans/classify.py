@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import activity as act
 from quarry.operators import classify as clf
 from quarry.plans.activity import ACCEPTED_ACTIVITY_SQL, activity_rows
 from quarry.sources.activity import accepted_activity
-from quarry.sources.sinks import write_csv_rows
+from quarry.sources.sinks import write_csv_rows, write_csv_with_header
 from quarry.sources.tables import read_table
 
 FRACTION = 0.7
@@ -89,6 +90,27 @@ def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                               _features(spark, data_dir))
 
 
+def classifier_report_job(spark: SparkSession, lines_path: str, labels_path: str,
+                          out_path: str, seed: int = SEED) -> dict[str, list[float]]:
+    """Fit both models on raw activity lines and labels; write the error report.
+
+    The split rows are kept in memory for both fits and released after.  The
+    report is written as one CSV file with a header; the fitted weights are
+    returned.
+    """
+    features = act.user_seller_features(accepted_activity(spark.read.parquet(lines_path)))
+    rows = clf.training_set(spark.read.parquet(labels_path), features)
+    split_rows = clf.train_test_split(rows, FRACTION, seed).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        models = clf.fit_both(split_rows)
+        write_csv_with_header(clf.error_report(split_rows, models), out_path,
+                              order=[F.col("model"), F.col("split")], single_file=True)
+    finally:
+        split_rows.unpersist()
+    return models
+
+
 def features_job(spark: SparkSession, lines_path: str, output_path: str) -> None:
     """Write user-seller features from raw activity lines as headerless CSV."""
     feats = act.user_seller_features(accepted_activity(spark.read.parquet(lines_path)))

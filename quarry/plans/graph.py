@@ -88,6 +88,19 @@ def read_friend_lines(spark: SparkSession, input_path: str | list[str]) -> DataF
     return spark.read.text(paths).withColumnRenamed("value", "line")
 
 
+def friend_edges_job(spark: SparkSession, input_path: str | list[str],
+                     output_path: str) -> dict:
+    """Read every list file as one input and write the distinct edges as Parquet.
+
+    Returns the number of lines read.
+    """
+    seen = Observation("friend_lines")
+    lines = read_friend_lines(spark, input_path).observe(
+        seen, F.count(F.lit(1)).alias("lines_read"))
+    graph.friend_edges(lines).write.mode("overwrite").parquet(output_path)
+    return dict(seen.get)
+
+
 def common_friends_job(spark: SparkSession, input_path: str | list[str], output_path: str,
                        merged_path: str, symmetric: bool = False) -> dict:
     """Common friends from list files, with merged lists saved between stages.

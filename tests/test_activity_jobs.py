@@ -99,3 +99,30 @@ def test_known_shares_sql_view(spark, sf001):
         .where(F.col("action_type") == 2).count()
     total = act.known_buyer_shares(spark.table("user_log"), spark.table("user_info"), "gender")
     assert abs(sum(r.share for r in total.collect()) - 1.0) < 1e-9
+
+
+def test_known_buyer_report_written(spark, sf001, tmp_out):
+    out = os.path.join(tmp_out, "report")
+    report = activity.known_buyer_report_job(spark, _table(sf001, "user_log"),
+                                             _table(sf001, "user_info"), "age_range",
+                                             out_path=out)
+    back = read_csv_with_header(spark, out, {"age_range": "int", "n": "bigint",
+                                             "share": "double"})
+    assert back.columns == report.columns
+    shares = [r.share for r in back.collect()]
+    assert shares == sorted(shares)
+    assert_same_rows(spark_rows(back), spark_rows(report))
+
+
+def test_classifier_report_job(spark, sf001, tmp_out):
+    out = os.path.join(tmp_out, "classifier_report")
+    models = classify.classifier_report_job(spark, _table(sf001, "activity_lines"),
+                                            _table(sf001, "pair_labels"), out)
+    assert set(models) == {"logistic", "svm"}
+    back = read_csv_with_header(spark, out, {"n_rows": "bigint", "error": "double"})
+    got = {(r.model, r.split): r.error for r in back.collect()}
+    expected = {(r.model, r.split): r.error
+                for r in classify.classifier_error_report(spark, sf001).collect()}
+    assert got.keys() == expected.keys()
+    for key, error in expected.items():
+        assert abs(got[key] - error) < 1e-9

@@ -95,3 +95,17 @@ def test_job_round_trip(spark, sf001, tmp_out):
     for r in saved.collect():
         rebuilt.setdefault(r.person, []).append(r.friend)
     assert {p: sorted(f) for p, f in rebuilt.items()} == lists
+
+
+def test_edges_job_reads_files_as_one_input(spark, sf001, tmp_out):
+    lines = spark.read.parquet(os.path.join(sf001, "friend_lines.parquet"))
+    parts = []
+    for i, source in enumerate(r.source for r in lines.select("source").distinct().collect()):
+        path = os.path.join(tmp_out, "lists", f"part{i}")
+        lines.where(lines.source == source).select("line").write.text(path)
+        parts.append(path)
+    out = os.path.join(tmp_out, "edges")
+    seen = plan.friend_edges_job(spark, parts, out)
+    assert seen["lines_read"] == lines.count()
+    assert_same_rows(spark_rows(spark.read.parquet(out)),
+                     spark_rows(plan.friend_edges(spark, sf001)))
