@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 DEFAULT_SUPPORT = 0.001  # a key is "hot" from 0.1% of the rows; at most 1,000 such keys
 DEFAULT_ROWS_PER_TASK = 2_000_000  # rows of one hot key a single join task should take
@@ -78,8 +79,10 @@ def skew_aware_join(big: DataFrame, dim: DataFrame, key: str, how: str = "inner"
     salts = {k: n for k, n in salts.items() if n > 1}
     if not salts:
         return big.join(dim, key, how)
-    big_salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]),
-                      _salt_counts(big, key, salts)).cast("int")
+    # Map columns cannot be hashed; every other column feeds the salt.
+    hashable = [F.col(f.name) for f in big.schema.fields
+                if not isinstance(f.dataType, MapType)]
+    big_salt = F.pmod(F.xxhash64(*hashable), _salt_counts(big, key, salts)).cast("int")
     dim_salts = F.explode(F.sequence(F.lit(0), _salt_counts(dim, key, salts) - 1))
     salted_big = big.withColumn("_salt", big_salt)
     salted_dim = dim.select("*", dim_salts.alias("_salt"))

@@ -51,3 +51,10 @@ def test_no_hot_key_is_a_plain_join(skewed):
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert "_salt" not in plan
     assert_same_rows(spark_rows(out), spark_rows(big.join(dim, "k")))
+
+
+def test_salted_join_with_a_map_column(spark, skewed):
+    big, dim = skewed
+    tagged = big.withColumn("m", F.create_map(F.lit("v"), F.col("v")))
+    salted = skew_aware_join(tagged, dim, "k", how="left", support=0.1, rows_per_task=50)
+    assert_same_rows(spark_rows(salted.drop("m")), spark_rows(big.join(dim, "k", "left")))
