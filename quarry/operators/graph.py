@@ -66,8 +66,15 @@ def owner_pairs(edges: DataFrame) -> DataFrame:
 
 
 def collect_owners(pairs: DataFrame) -> DataFrame:
-    """``person_a, person_b, common``: the sorted distinct owners per pair."""
-    return (pairs.groupBy("person_a", "person_b")
+    """``person_a, person_b, common``: the sorted distinct owners per pair.
+
+    A pair's owners come from different lists, which sit in different tasks,
+    so a map-side partial aggregation would find almost nothing to combine
+    and only sort and resend every row.  The rows are shuffled once by pair
+    and collected there.
+    """
+    return (pairs.repartition("person_a", "person_b")
+            .groupBy("person_a", "person_b")
             .agg(F.sort_array(F.collect_set("owner")).alias("common")))
 
 
@@ -93,8 +100,10 @@ def common_friends_by_line(lines: DataFrame, col: str = "line",
 
 def pair_counts(edges: DataFrame) -> DataFrame:
     """``person_a, person_b, n_common``: the number of owners per pair."""
-    # Each (owner, a, b) appears once because edges are distinct.
-    return (owner_pairs(edges).groupBy("person_a", "person_b")
+    # Each (owner, a, b) appears once because edges are distinct; as in
+    # collect_owners, a pair rarely repeats within a task, so shuffle first.
+    return (owner_pairs(edges).repartition("person_a", "person_b")
+            .groupBy("person_a", "person_b")
             .agg(F.count(F.lit(1)).alias("n_common")))
 
 
