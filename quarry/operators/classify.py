@@ -14,6 +14,7 @@ partitioned.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import LinearSVC, LogisticRegression
@@ -112,10 +113,19 @@ def error_report(split_rows: DataFrame, models: Mapping[str, Sequence[float]]) -
 
 
 def fit_both(split_rows: DataFrame) -> dict[str, list[float]]:
-    """Fit both models on the ``train`` rows, kept in memory for both fits."""
+    """Fit both models on the ``train`` rows, kept in memory for both fits.
+
+    The two fits are independent, so they run side by side from two driver
+    threads (as ``CrossValidator`` does with its ``parallelism``); each
+    iteration is a small job, and the two models' jobs share the cluster.
+    """
     train = split_rows.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return {"logistic": fit_logistic(train), "svm": fit_linear_svm(train)}
+        train.count()
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            logistic = pool.submit(fit_logistic, train)
+            svm = pool.submit(fit_linear_svm, train)
+            return {"logistic": logistic.result(), "svm": svm.result()}
     finally:
         train.unpersist()
 
