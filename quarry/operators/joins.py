@@ -2,17 +2,22 @@
 
 A shuffle join sends every row of a key to one task; if one user or seller
 holds a third of a 100 TB log, that task never finishes.  ``skew_aware_join``
-finds the frequent keys first, with ``DataFrame.stat.freqItems`` (a
-Misra-Gries style counter: one pass over the key column, memory bounded by
-``1 / support`` values), then counts exactly how many rows each of those
-candidates holds (one more pass over the key column, at most ``1 / support``
-groups).  A key with more rows than ``rows_per_task`` is salted: its rows on
-the big side get a salt from a hash of the whole row (deterministic, so a
-rerun after a lost executor puts every row in the same place) and its
-dimension rows are copied once per salt.  The join then runs on ``(key,
-salt)`` as one ordinary shuffle join with a single scan of the big side; a
-hot key's rows spread over as many tasks as it has salts, and adaptive
-execution can still split any partition that remains too large.
+finds the candidate frequent keys first, with frequent-items sketches
+(``approx_top_k_accumulate``): one sketch per input task, merged per task
+bucket and then once more, so no single task receives a sketch from every
+input task.  It then counts exactly how many rows each candidate holds (one
+more pass over the key column, at most ``1 / support`` groups).  A key with
+more rows than ``rows_per_task`` is salted: its rows on the big side get a
+salt from a hash of the row (deterministic, so a rerun after a lost executor
+puts every row in the same place) and its dimension rows are copied once per
+salt.  The join then runs on ``(key, salt)`` as one ordinary shuffle join
+with a single scan of the big side; a hot key's rows spread over as many
+tasks as it has salts, and adaptive execution can still split any partition
+that remains too large.  A key the sketch misses only costs time, never a
+row.
+
+``hot_keys`` (``DataFrame.stat.freqItems``) is kept for callers that need
+its guarantee that every key above ``support`` is returned.
 """
 
 from __future__ import annotations
@@ -24,6 +29,8 @@ from pyspark.sql.types import MapType
 DEFAULT_SUPPORT = 0.001  # a key is "hot" from 0.1% of the rows; at most 1,000 such keys
 DEFAULT_ROWS_PER_TASK = 2_000_000  # rows of one hot key a single join task should take
 MAX_SALTS = 4096  # salts per key; adaptive skew splitting handles what remains
+SKETCH_ITEMS = 8192  # items tracked per frequent-items sketch: error about 0.04% of the rows
+SKETCH_FAN_IN = 256  # task buckets whose sketches are merged before the final merge
 
 
 def hot_keys(df: DataFrame, key: str, support: float = DEFAULT_SUPPORT) -> list:
@@ -36,14 +43,33 @@ def hot_keys(df: DataFrame, key: str, support: float = DEFAULT_SUPPORT) -> list:
     return sorted(v for v in (found[0] if found else []) if v is not None)
 
 
+def frequent_key_candidates(df: DataFrame, key: str,
+                            support: float = DEFAULT_SUPPORT) -> list:
+    """Non-null values of ``key`` that the merged frequent-items sketch finds frequent.
+
+    At most ``1 / support`` values come back, the most frequent first.
+    """
+    limit = max(1, int(round(1 / support)))
+    bucket = F.pmod(F.spark_partition_id(), F.lit(SKETCH_FAN_IN)).alias("_bucket")
+    per_bucket = (df.select(F.col(key).alias("_key"), bucket)
+                  .where(F.col("_key").isNotNull())
+                  .groupBy("_bucket")
+                  .agg(F.expr(f"approx_top_k_accumulate(_key, {SKETCH_ITEMS})").alias("_sk")))
+    merged = per_bucket.agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(_sk), {limit})").alias("_top"))
+    top = merged.first()
+    items = top["_top"] if top is not None and top["_top"] is not None else []
+    return [r["item"] for r in items if r["item"] is not None]
+
+
 def hot_key_counts(df: DataFrame, key: str, support: float = DEFAULT_SUPPORT) -> dict:
     """Exact row counts of the non-null keys holding at least ``support`` of the rows.
 
-    The candidates of ``hot_keys`` are counted in one grouped pass over the
-    key column; every other key falls into one shared group, so at most
+    The sketch candidates are counted in one grouped pass over the key
+    column; every other key falls into one shared group, so at most
     ``1 / support + 1`` small rows reach the driver.
     """
-    candidates = hot_keys(df, key, support)
+    candidates = frequent_key_candidates(df, key, support)
     if not candidates:
         return {}
     tag = F.when(F.col(key).isin(candidates), F.col(key))

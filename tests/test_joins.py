@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import hot_key_counts, skew_aware_join
+from quarry.operators.joins import frequent_key_candidates, hot_key_counts, skew_aware_join
 from tests.helpers import assert_same_rows, spark_rows
 
 
@@ -58,3 +60,17 @@ def test_salted_join_with_a_map_column(spark, skewed):
     tagged = big.withColumn("m", F.create_map(F.lit("v"), F.col("v")))
     salted = skew_aware_join(tagged, dim, "k", how="left", support=0.1, rows_per_task=50)
     assert_same_rows(spark_rows(salted.drop("m")), spark_rows(big.join(dim, "k", "left")))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sketch_finds_every_frequent_user(spark, data_root, folder):
+    log = spark.read.parquet(os.path.join(data_root, folder, "user_log.parquet"))
+    total = log.count()
+    exact = {r.user_id for r in log.groupBy("user_id").count()
+             .where(F.col("count") >= 0.001 * total).collect()}
+    found = set(frequent_key_candidates(log, "user_id", 0.001))
+    assert exact <= found
+    assert len(found) <= 1000
+    assert hot_key_counts(log, "user_id", 0.001) == {
+        r.user_id: r["count"] for r in log.groupBy("user_id").count()
+        .where(F.col("count") >= 0.001 * total).collect()}
