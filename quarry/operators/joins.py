@@ -15,9 +15,6 @@ with a single scan of the big side; a hot key's rows spread over as many
 tasks as it has salts, and adaptive execution can still split any partition
 that remains too large.  A key the sketch misses only costs time, never a
 row.
-
-``hot_keys`` (``DataFrame.stat.freqItems``) is kept for callers that need
-its guarantee that every key above ``support`` is returned.
 """
 
 from __future__ import annotations
@@ -33,16 +30,6 @@ SKETCH_ITEMS = 8192  # items tracked per frequent-items sketch: error about 0.04
 SKETCH_FAN_IN = 256  # task buckets whose sketches are merged before the final merge
 
 
-def hot_keys(df: DataFrame, key: str, support: float = DEFAULT_SUPPORT) -> list:
-    """A superset of the non-null values of ``key`` holding at least ``support`` of the rows.
-
-    The result holds at most about ``1 / support`` values.
-    """
-    found = (df.select(key).where(F.col(key).isNotNull())
-             .stat.freqItems([key], support).first())
-    return sorted(v for v in (found[0] if found else []) if v is not None)
-
-
 def frequent_key_candidates(df: DataFrame, key: str,
                             support: float = DEFAULT_SUPPORT) -> list:
     """Non-null values of ``key`` that the merged frequent-items sketch finds frequent.

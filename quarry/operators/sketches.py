@@ -5,9 +5,10 @@ merges them in two levels, so no single task receives one buffer from every
 input task.
 
 ``heavy_hitters`` finds frequent values in two passes whose memory does not
-grow with the data.  Pass one is ``freqItems`` (a Misra-Gries counter with
-``1 / support`` slots per task; any value above ``support`` of the rows
-survives, and at most ``1 / support`` candidates come back).  Pass two
+grow with the data.  Pass one builds frequent-items sketches (one per task,
+merged in two levels; the estimate of any value is within about 0.04% of
+the rows) and keeps the ``1 / support`` values with the largest estimates:
+every value above ``support`` plus that error is among them.  Pass two
 counts only those candidates, tagged through an ``IN`` set, plus one group
 for every other row; so its aggregation has at most ``1 / support + 1``
 groups, and the reported counts are exact.
@@ -20,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import hot_keys
+from quarry.operators.joins import frequent_key_candidates
 
 DEFAULT_LG_K = 14  # 16,384 registers: about 0.8% relative standard error
 FAN_IN = 1024  # task buckets merged separately before the final union
@@ -30,13 +31,12 @@ def heavy_hitters(values: DataFrame, col: str, report_share: float = 0.005,
                   support: float = 0.001, estimate_col: str = "n_estimate") -> DataFrame:
     """Values of ``col`` holding at least ``report_share`` of the rows, with counts.
 
-    ``support`` must be well below ``report_share``: a value with share ``s``
-    loses at most ``support`` of the rows in the counter, so it is found
-    whenever ``s > support``.
+    ``support`` must be well below ``report_share``: the sketch finds every
+    value whose share exceeds ``support`` plus the sketch error.
     """
     if support >= report_share:
         raise ValueError("support must be below report_share")
-    candidates = hot_keys(values, col, support)
+    candidates = frequent_key_candidates(values, col, support)
     if not candidates:
         return values.sparkSession.createDataFrame(
             [], values.select(col).schema.add(estimate_col, "bigint"))
