@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.activity import chosen_profile
 from quarry.operators.joins import frequent_key_candidates, hot_key_counts, skew_aware_join
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -74,3 +75,13 @@ def test_sketch_finds_every_frequent_user(spark, data_root, folder):
     assert hot_key_counts(log, "user_id", 0.001) == {
         r.user_id: r["count"] for r in log.groupBy("user_id").count()
         .where(F.col("count") >= 0.001 * total).collect()}
+
+
+def test_salted_profile_join_on_the_log(spark, sf001):
+    log = spark.read.parquet(os.path.join(sf001, "user_log.parquet"))
+    info = spark.read.parquet(os.path.join(sf001, "user_info.parquet"))
+    profiles = chosen_profile(info, ["user_id"])
+    salted = skew_aware_join(log, profiles, "user_id", how="left", rows_per_task=20)
+    plan = salted._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan
+    assert_same_rows(spark_rows(salted), spark_rows(log.join(profiles, "user_id", "left")))
