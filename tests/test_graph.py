@@ -109,3 +109,10 @@ def test_edges_job_reads_files_as_one_input(spark, sf001, tmp_out):
     assert seen["lines_read"] == lines.count()
     assert_same_rows(spark_rows(spark.read.parquet(out)),
                      spark_rows(plan.friend_edges(spark, sf001)))
+
+
+def test_small_blocks_give_the_same_pairs_on_real_lists(spark, sf001):
+    edges = plan.friend_edges(spark, sf001)
+    small = pairs_within_groups(edges, ["person"], "friend", block=16)
+    default = pairs_within_groups(edges, ["person"], "friend")
+    assert_same_rows(spark_rows(small), spark_rows(default))
