@@ -36,10 +36,13 @@ def frequent_key_candidates(df: DataFrame, key: str,
 
     At most ``1 / support`` values come back, the most frequent first.
     """
+    keys = df.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull())
+    # Merging zero sketches fails, so an input without keys stops here.
+    if keys.limit(1).count() == 0:
+        return []
     limit = max(1, int(round(1 / support)))
     bucket = F.pmod(F.spark_partition_id(), F.lit(SKETCH_FAN_IN)).alias("_bucket")
-    per_bucket = (df.select(F.col(key).alias("_key"), bucket)
-                  .where(F.col("_key").isNotNull())
+    per_bucket = (keys.select("_key", bucket)
                   .groupBy("_bucket")
                   .agg(F.expr(f"approx_top_k_accumulate(_key, {SKETCH_ITEMS})").alias("_sk")))
     merged = per_bucket.agg(

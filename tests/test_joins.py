@@ -85,3 +85,15 @@ def test_salted_profile_join_on_the_log(spark, sf001):
     plan = salted._jdf.queryExecution().optimizedPlan().toString()
     assert "_salt" in plan
     assert_same_rows(spark_rows(salted), spark_rows(log.join(profiles, "user_id", "left")))
+
+
+def test_inputs_without_keys(spark):
+    dim = spark.createDataFrame([(1, "a")], "k bigint, label string")
+    empty = spark.createDataFrame([], "k bigint, v bigint")
+    # Made-up rows whose keys are all missing.
+    nulls = spark.createDataFrame([(None, 1), (None, 2)], "k bigint, v bigint")
+    for big in (empty, nulls):
+        assert frequent_key_candidates(big, "k") == []
+        assert hot_key_counts(big, "k") == {}
+        assert_same_rows(spark_rows(skew_aware_join(big, dim, "k", how="left")),
+                         spark_rows(big.join(dim, "k", "left")))
