@@ -38,8 +38,7 @@ def heavy_hitters(values: DataFrame, col: str, report_share: float = 0.005,
         raise ValueError("support must be below report_share")
     candidates = frequent_key_candidates(values, col, support)
     if not candidates:
-        return values.sparkSession.createDataFrame(
-            [], values.select(col).schema.add(estimate_col, "bigint"))
+        return values.select(col, F.lit(None).cast("bigint").alias(estimate_col)).limit(0)
     tagged = values.select(F.when(F.col(col).isin(candidates), F.col(col)).alias(col))
     counts = tagged.groupBy(col).agg(F.count(F.lit(1)).alias(estimate_col))
     total = F.sum(estimate_col).over(Window.partitionBy())  # over at most 1/support + 1 rows

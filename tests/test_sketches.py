@@ -56,3 +56,13 @@ def test_heavy_hitters_on_made_up_skew(spark):
     got = {r.v: r.n_estimate for r in heavy_hitters(df, "v", report_share=0.005,
                                                     support=0.001).collect()}
     assert got == {5: 400, 6: 10}
+
+
+def test_heavy_hitters_without_values(spark):
+    empty = spark.createDataFrame([], "v bigint")
+    # Made-up rows whose values are all missing.
+    nulls = spark.createDataFrame([(None,), (None,)], "v bigint")
+    for df in (empty, nulls):
+        out = heavy_hitters(df, "v")
+        assert out.dtypes == [("v", "bigint"), ("n_estimate", "bigint")]
+        assert out.collect() == []
