@@ -54,8 +54,14 @@ def _vectors(rows: DataFrame) -> DataFrame:
     return assembled.select("label", "features")
 
 
+def _require_rows(train: DataFrame) -> None:
+    if train.limit(1).count() == 0:
+        raise ValueError("no training rows: a model cannot be fitted on an empty train part")
+
+
 def fit_logistic(train: DataFrame, max_iter: int = 10) -> list[float]:
     """Binary logistic regression, no intercept, no penalty."""
+    _require_rows(train)
     model = LogisticRegression(maxIter=max_iter, regParam=0.0, elasticNetParam=0.0,
                                fitIntercept=False, family="binomial").fit(_vectors(train))
     return [float(w) for w in model.coefficients]
@@ -63,6 +69,7 @@ def fit_logistic(train: DataFrame, max_iter: int = 10) -> list[float]:
 
 def fit_linear_svm(train: DataFrame, max_iter: int = 10, reg: float = 0.01) -> list[float]:
     """Hinge loss plus ``reg / 2`` times the squared weights, no intercept, unscaled."""
+    _require_rows(train)
     model = LinearSVC(maxIter=max_iter, regParam=reg, fitIntercept=False,
                       standardization=False).fit(_vectors(train))
     return [float(w) for w in model.coefficients]
@@ -121,7 +128,7 @@ def fit_both(split_rows: DataFrame) -> dict[str, list[float]]:
     """
     train = split_rows.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        train.count()
+        _require_rows(train)
         with ThreadPoolExecutor(max_workers=2) as pool:
             logistic = pool.submit(fit_logistic, train)
             svm = pool.submit(fit_linear_svm, train)

@@ -128,3 +128,11 @@ def test_model_comparison(spark, sf001):
     rows = plan.model_comparison_by_seed(spark, sf001).collect()
     assert [r.sample_seed for r in rows] == [10]
     assert 0 <= rows[0].svm_error <= 1 and 0 <= rows[0].lr_error <= 1
+
+
+def test_fitting_no_rows_is_a_clear_error(spark):
+    empty = spark.createDataFrame([], "user_id bigint, seller_id bigint, label int, "
+                                      + ", ".join(f"{c} int" for c in clf.FEATURES))
+    for fit in (clf.fit_logistic, clf.fit_linear_svm):
+        with pytest.raises(ValueError, match="no training rows"):
+            fit(empty)
