@@ -144,10 +144,10 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         hubs = members.groupBy("signature").agg(
             F.max(F.struct("weight", "set_key"))["set_key"].alias("hub"))
         members = members.join(hubs, "signature").where(F.col("set_key") != F.col("hub"))
-        pairs = members.select(F.col("set_key").alias("a"), F.col("hub").alias("b"))
+        pairs = members.select(F.col("set_key").alias("a"), F.col("hub").alias("b")).distinct()
         if components is not None:
             pairs = _apart(pairs, components)
-        found = stored(spark, _exact_links(pairs.distinct(), texts), "links")
+        found = stored(spark, _exact_links(pairs, texts), "links")
         if found.isEmpty():
             break
         links = found if links is None else links.unionAll(found)
