@@ -39,7 +39,8 @@ ACTIVITY_SCHEMA = T.StructType(
     [T.StructField("source", T.StringType()), T.StructField("line_no", T.LongType())]
     + FLAT_SCHEMA.fields)
 
-DIGITS = "^[0-9]+$"
+# "$" would also match before a final line break.
+DIGITS = r"\A[0-9]+\z"
 # The text that stands for a missing value in the flat log.
 MISSING = '""'
 

@@ -126,3 +126,14 @@ def test_classifier_report_job(spark, sf001, tmp_out):
     assert got.keys() == expected.keys()
     for key, error in expected.items():
         assert abs(got[key] - error) < 1e-9
+
+
+def test_line_breaks_are_no_digits(spark):
+    from quarry.sources.activity import rejected_activity
+
+    good = "1,2,0,4,5,6,7,1111,2"
+    lines = spark.createDataFrame(
+        [("f", i, good + end) for i, end in enumerate(("", "\r", "\n", "\r\n"))],
+        "source string, line_no long, line string")
+    assert [(r["line_no"], r["reason"]) for r in rejected_activity(lines).orderBy("line_no").collect()] \
+        == [(1, "action"), (2, "action"), (3, "action")]
