@@ -5,15 +5,12 @@ identity); distances raise an error for different sizes, since silently
 padding (what ``zip_with`` does) would give a wrong answer.  Division by
 zero gives null elements.
 
-``squared_distance_to`` unrolls the distance to a fixed, literal centre into
-plain arithmetic, which whole-stage code generation compiles; the
-higher-order versions are interpreted per element and serve general use.
+``squared_distance`` names every element of vectors of known size; the other
+functions take vectors of any size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,13 +61,9 @@ def sign_pattern(v: Column) -> Column:
     return F.transform(v, lambda x: F.when(x > 0, F.lit(1)).otherwise(F.lit(0)))
 
 
-def squared_distance_to(coords: Column, centre: Sequence[float]) -> Column:
-    """Squared Euclidean distance from ``coords`` to a literal centre, unrolled.
-
-    ``coords`` must already hold ``len(centre)`` elements.
-    """
-    terms = [(F.get(coords, i) - F.lit(float(c))) * (F.get(coords, i) - F.lit(float(c)))
-             for i, c in enumerate(centre)]
+def squared_distance(a: Column, b: Column, size: int) -> Column:
+    """Squared Euclidean distance of two vectors that both hold ``size`` elements."""
+    terms = [(F.get(a, i) - F.get(b, i)) * (F.get(a, i) - F.get(b, i)) for i in range(size)]
     total = terms[0]
     for term in terms[1:]:
         total = total + term

@@ -1,11 +1,9 @@
 """K-means with every step's centres kept, and point-to-centre distance tables.
 
-The centres are a handful of rows, so each step collects them to the driver
-(``k`` rows, checked against ``MAX_CENTRES``) and writes them into the next
-step's expressions as literals.  The plan therefore never grows with the
-number of steps, and assigning a point is a projection over the point's
-partition: the distance to every centre is unrolled into arithmetic that
-code generation compiles, and the nearest centre is the ``least`` of
+Each step brings its ``k`` centres to the driver and puts them into the next
+step as one literal array.  The plan therefore grows neither with the number
+of steps nor with ``k``, and assigning a point is a projection over the
+point's partition: the nearest centre is the smallest of the
 ``(distance, cluster_id)`` structs, so ties go to the lowest id.  The means
 are one grouped aggregation with ``k`` groups, combined on the map side.
 
@@ -16,6 +14,7 @@ centre with ``n_points`` 0; exactly the requested number of steps run.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -23,10 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.vectors import euclidean, hamming, sign_pattern, squared_distance_to
-
-MAX_CENTRES = 10_000
-MAX_HISTORY_ROWS = 1_000_000  # centre rows (steps times k) a saved history may hold
+from quarry.functions.vectors import euclidean, hamming, sign_pattern, squared_distance
 
 HISTORY_SCHEMA = "iteration int, cluster_id int, n_points bigint, center array<double>"
 
@@ -40,26 +36,25 @@ class Centre:
 
 def collect_centres(centres: DataFrame, id_col: str = "cluster_id",
                     center_col: str = "center") -> list[Centre]:
-    """Bring a small centre table to the driver, refusing more than ``MAX_CENTRES`` rows."""
-    rows = centres.select(id_col, center_col).limit(MAX_CENTRES + 1).collect()
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"more than {MAX_CENTRES} centres")
+    """Bring the ``k`` rows of a centre table to the driver, by id."""
+    rows = centres.select(id_col, center_col).collect()
     return sorted((Centre(int(r[0]), 0, tuple(float(x) for x in r[1])) for r in rows),
                   key=lambda c: c.cluster_id)
 
 
 def nearest(coords: Column, centres: Sequence[Centre]) -> Column:
     """``struct(distance, cluster_id)`` of the nearest centre to ``coords``."""
-    candidates = [F.struct(F.sqrt(squared_distance_to(coords, c.center)).alias("distance"),
-                           F.lit(c.cluster_id).alias("cluster_id"))
-                  for c in centres]
-    return candidates[0] if len(candidates) == 1 else F.least(*candidates)
+    size = len(centres[0].center)
+    return F.array_min(F.transform(_centre_table(centres), lambda c: F.struct(
+        F.sqrt(squared_distance(coords, c["center"], size)).alias("distance"),
+        c["cluster_id"].alias("cluster_id"))))
 
 
 def assign(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
-    """``point_id, cluster_id, distance`` of each point's nearest centre."""
-    best = nearest(F.col("coords"), centres)
-    return points.select("point_id", best["cluster_id"].alias("cluster_id"),
+    """``point_id, coords, cluster_id, distance`` of each point's nearest centre."""
+    best = F.col("best")
+    near = points.select("point_id", "coords", nearest(F.col("coords"), centres).alias("best"))
+    return near.select("point_id", "coords", best["cluster_id"].alias("cluster_id"),
                          best["distance"].alias("distance"))
 
 
@@ -154,11 +149,7 @@ def history_frame(spark: SparkSession, history: Sequence[Sequence[Centre]]) -> D
 
 def history_from_frame(frame: DataFrame) -> list[list[Centre]]:
     """Rebuild the iterations 0..m of a history table; they must be contiguous."""
-    bound = MAX_HISTORY_ROWS
-    rows = frame.select("iteration", "cluster_id", "n_points", "center") \
-        .limit(bound + 1).collect()
-    if len(rows) > bound:
-        raise ValueError(f"saved history holds more than {bound} centre rows")
+    rows = frame.select("iteration", "cluster_id", "n_points", "center").collect()
     by_iteration: dict[int, list[Centre]] = {}
     for r in rows:
         by_iteration.setdefault(int(r[0]), []).append(
@@ -193,9 +184,9 @@ def seed_centres(points: DataFrame, k: int, seed: int) -> DataFrame:
 
 
 def _centre_table(centres: Sequence[Centre]) -> Column:
-    return F.array(*[F.struct(F.lit(c.cluster_id).alias("cluster_id"),
-                              F.array(*[F.lit(x) for x in c.center]).alias("center"))
-                     for c in centres])
+    # One literal, whatever the number of centres; repr keeps every digit.
+    rows = json.dumps([{"cluster_id": c.cluster_id, "center": c.center} for c in centres])
+    return F.from_json(F.lit(rows), "array<struct<cluster_id:int,center:array<double>>>")
 
 
 def point_centre_table(points: DataFrame, centres: Sequence[Centre],

@@ -15,6 +15,7 @@ from quarry.operators import clustering as km
 from quarry.sources import points as pts
 from quarry.sources.sinks import read_centres, write_labelled_points
 from quarry.sources.tables import read_table
+from quarry.streaming.common import path_exists
 
 STEPS = 3
 SEED = 10
@@ -40,7 +41,7 @@ def point_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid point's nearest starting centre and the distance to it."""
-    return km.assign(_points(spark, data_dir), _seeds(spark, data_dir))
+    return km.assign(_points(spark, data_dir), _seeds(spark, data_dir)).drop("coords")
 
 
 def point_centre_distances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +120,17 @@ def _save_iteration(spark: SparkSession, path: str):
     return save
 
 
+def _same_inputs(spark: SparkSession, points: DataFrame, starting: list[km.Centre],
+                 path: str) -> None:
+    row = points.agg(F.count(F.lit(1)), F.sum(
+        F.xxhash64("point_id", "coords").cast("decimal(38,0)"))).first()
+    inputs = f"{row[0]} points, checksum {row[1]}, from {[c.center for c in starting]}"
+    if not path_exists(spark, path):
+        spark.createDataFrame([(inputs,)], "value string").coalesce(1).write.text(path)
+    elif spark.read.text(path).first()[0] != inputs:
+        raise ValueError(f"{path} belongs to a run on other points or starting centres")
+
+
 def kmeans_job(spark: SparkSession, points_path: str, centres_path: str, steps: int,
                output_path: str, dim: int = pts.DIMENSION,
                label_with_previous: bool = False) -> list[list[km.Centre]]:
@@ -129,25 +141,25 @@ def kmeans_job(spark: SparkSession, points_path: str, centres_path: str, steps:
     iteration to ``<output>/centres/iteration=<i>`` as ``id,count,x1,...``
     lines as soon as the iteration finishes, and the labelled points to
     ``<output>/labelled`` as ``x1,...<TAB>cluster_id`` lines.  A run started
-    again on the same output resumes after the last saved iteration.
+    again on the same output resumes after the last saved iteration, and
+    fails if the points or the starting centres are not those it began with.
     """
     points = pts.valid_points(spark.read.parquet(points_path), dim)
     starting = km.collect_centres(spark.read.parquet(centres_path))
     centres_dir = os.path.join(output_path, "centres")
+    _same_inputs(spark, points, starting, os.path.join(output_path, "inputs"))
     history = load_history(spark, centres_dir)
     done = km.fit(points, starting, steps, history=history,
                   on_iteration=_save_iteration(spark, centres_dir))
     label_centres = done[-2] if label_with_previous and len(done) > 1 else done[-1]
-    labelled = points.join(km.assign(points, label_centres), "point_id")
+    labelled = km.assign(points, label_centres)
     write_labelled_points(labelled, os.path.join(output_path, "labelled"))
     return done
 
 
 def load_history(spark: SparkSession, centres_dir: str) -> list[list[km.Centre]] | None:
     """Saved iterations under ``centres_dir``, or None when nothing is saved yet."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(centres_dir)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    if not path_exists(spark, centres_dir):
         return None
     return km.history_from_frame(read_centres(spark, centres_dir))
 

@@ -117,3 +117,34 @@ def test_job_saves_iterations_and_resumes(spark, sf001, tmp_out):
     assert saved == full
     labelled = read_labelled_points(spark, os.path.join(out, "labelled"))
     assert labelled.count() == plan._points(spark, sf001).count()
+
+
+def test_job_refuses_other_inputs(spark, sf0001, tmp_out):
+    out = os.path.join(tmp_out, "km")
+    points = os.path.join(sf0001, "points.parquet")
+    centres = os.path.join(sf0001, "seed_centres.parquet")
+    plan.kmeans_job(spark, points, centres, 1, out)
+    moved = os.path.join(tmp_out, "moved")
+    spark.read.parquet(points).limit(50).write.parquet(moved)
+    with pytest.raises(ValueError, match="other points"):
+        plan.kmeans_job(spark, moved, centres, 2, out)
+
+
+def test_many_centres_match_a_plain_calculation(spark):
+    points = [(i, [float(i % 37), float(i % 11)]) for i in range(300)]
+    centres = [km.Centre(i, 0, (i * 0.1, 40 - i * 0.1)) for i in range(400)]
+    found = {r["point_id"]: r["cluster_id"] for r in km.assign(
+        spark.createDataFrame(points, "point_id long, coords array<double>"), centres).collect()}
+    for i, (x, y) in points:
+        assert found[i] == min(centres, key=lambda c: (
+            ((x - c.center[0]) ** 2 + (y - c.center[1]) ** 2) ** 0.5, c.cluster_id)).cluster_id
+
+
+def test_steps_until_stable(spark):
+    # Worked by hand: the second step moves point 2 to the first centre, and the
+    # third confirms all labels.
+    points = spark.createDataFrame(
+        [(1, [0.0]), (2, [1.0]), (3, [4.0]), (4, [9.0])], "point_id long, coords array<double>")
+    steps, centres = km.fit_until_stable(points, [km.Centre(1, 0, (0.0,)), km.Centre(2, 0, (1.0,))])
+    assert [c.center for c in centres] == [(0.5,), (6.5,)]
+    assert steps == 3
