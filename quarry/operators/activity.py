@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.ordering import nulls_last_key
+from quarry.functions.ordering import packed_codes, unpacked_codes
 from quarry.operators.ranking import number_rows, top_k
 
 CLICK, CART, PURCHASE, FAVOURITE = 0, 1, 2, 3
@@ -84,10 +84,10 @@ def daily_activity(log: DataFrame) -> DataFrame:
 
 def chosen_profile(profiles: DataFrame, keys: list[str]) -> DataFrame:
     """One ``(age_range, gender)`` per key: the smallest pair, nulls last in each part."""
-    pick = F.min(nulls_last_key("age_range", "gender")).alias("_pick")
+    pick = F.min(packed_codes("age_range", "gender")).alias("_pick")
+    age, gender = unpacked_codes(F.col("_pick"))
     return (profiles.groupBy(*keys).agg(pick)
-            .select(*keys, F.col("_pick.age_range").alias("age_range"),
-                    F.col("_pick.gender").alias("gender")))
+            .select(*keys, age.alias("age_range"), gender.alias("gender")))
 
 
 def with_shares(counts: DataFrame) -> DataFrame:
@@ -190,18 +190,18 @@ def approx_top_items(log: DataFrame, report_share: float = 0.005,
 def user_seller_features(rows: DataFrame) -> DataFrame:
     """One row per (user, seller): chosen age and gender, action counts, gender indicators.
 
-    One grouped aggregation: the profile choice is a ``min`` of a nulls-last
-    struct and each action count a conditional count, so the hot seller is
+    One grouped aggregation: the profile choice is a ``min`` of one
+    packed number and each action count a conditional count, so the hot seller is
     combined on the map side.
     """
     pairs = rows.where(F.col("user_id").isNotNull() & F.col("seller_id").isNotNull())
     feats = pairs.groupBy("user_id", "seller_id").agg(
-        F.min(nulls_last_key("age_range", "gender")).alias("_pick"),
+        F.min(packed_codes("age_range", "gender")).alias("_pick"),
         *[F.count_if(F.col("action_type") == code).alias(f"action{code}")
           for code in ACTION_CODES])
-    gender = F.col("_pick.gender")
+    age, gender = unpacked_codes(F.col("_pick"))
     return feats.select(
         "user_id", "seller_id",
-        F.col("_pick.age_range").alias("age_range"), gender.alias("gender"),
+        age.alias("age_range"), gender.alias("gender"),
         *[f"action{code}" for code in ACTION_CODES],
         *[gender.eqNullSafe(code).cast("int").alias(f"gender{code}") for code in GENDER_CODES])

@@ -28,8 +28,11 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clf.training_set(read_table(spark, data_dir, "pair_labels"),
-                            _features(spark, data_dir))
+    labels = read_table(spark, data_dir, "pair_labels")
+    # Features of unlabelled pairs are never needed here.
+    labelled = activity_rows(spark, data_dir).join(
+        labels.select(*clf.KEYS), clf.KEYS, "left_semi")
+    return clf.training_set(labels, act.user_seller_features(labelled))
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,16 +54,22 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split(spark, data_dir)
 
 
+def _fitted(spark: SparkSession, data_dir: str, fit) -> DataFrame:
+    train = _split(spark, data_dir).where("split = 'train'").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return clf.weights_frame(spark, fit(train))
+    finally:
+        train.unpersist()
+
+
 def logistic_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of a logistic regression fitted on the train part."""
-    train = _split(spark, data_dir).where("split = 'train'")
-    return clf.weights_frame(spark, clf.fit_logistic(train))
+    return _fitted(spark, data_dir, clf.fit_logistic)
 
 
 def linear_svm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of a linear SVM fitted on the train part."""
-    train = _split(spark, data_dir).where("split = 'train'")
-    return clf.weights_frame(spark, clf.fit_linear_svm(train))
+    return _fitted(spark, data_dir, clf.fit_linear_svm)
 
 
 def classifier_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
