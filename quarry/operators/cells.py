@@ -19,18 +19,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import bounded_broadcast
 from quarry.operators.ranking import number_rows
 
 CELL = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "version"]
-MAX_FAMILIES = 100_000
 # The families of the student table, in row-view column order.
 STUDENT_FAMILIES = ("ID", "Description", "Courses", "Home", "Contact")
 
 
 def _families(families: DataFrame) -> DataFrame:
-    return bounded_broadcast(families.select("family").distinct(), MAX_FAMILIES)
+    return families.select("family").distinct()
 
 
 def declared_writes(writes: DataFrame, families: DataFrame) -> DataFrame:

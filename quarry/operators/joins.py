@@ -103,13 +103,3 @@ def skew_aware_join(big: DataFrame, dim: DataFrame, key: str, how: str = "inner"
     salted_big = big.withColumn("_salt", big_salt)
     salted_dim = dim.select("*", dim_salts.alias("_salt"))
     return salted_big.join(salted_dim, [key, "_salt"], how).drop("_salt")
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast if it holds at most ``max_rows`` rows.
-
-    The count is exact (a small job over a small table); above the bound the
-    frame is returned unmarked and the join falls back to a shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

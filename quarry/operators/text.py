@@ -14,12 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import token_array
-from quarry.operators.joins import bounded_broadcast
 from quarry.operators.ranking import top_k
 from quarry.operators.sketches import approx_distinct, heavy_hitters
 
-MAX_BROADCAST_STOP_WORDS = 1_000_000
-
 
 def tokens(lines: DataFrame, col: str = "line", fold_case: bool = False) -> DataFrame:
     """One ``word`` row per token of every line."""
@@ -29,7 +26,7 @@ def tokens(lines: DataFrame, col: str = "line", fold_case: bool = False) -> Data
 def _stop_list(stop_words: DataFrame | None) -> DataFrame | None:
     if stop_words is None:
         return None
-    return bounded_broadcast(stop_words.select("word").distinct(), MAX_BROADCAST_STOP_WORDS)
+    return stop_words.select("word").distinct()
 
 
 def kept_words(lines: DataFrame, stop_words: DataFrame | None, col: str = "line",

@@ -11,9 +11,8 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quarry.operators.cells import CELL_COLUMNS, MAX_FAMILIES, resolve
+from quarry.operators.cells import CELL_COLUMNS, declared_writes, family_rejects, resolve
 from quarry.streaming.common import file_stream, read_batches, run, write_batch
 
 WRITES_SCHEMA = "row_key string, family string, qualifier string, value string, version bigint"
@@ -23,18 +22,13 @@ def cell_upsert_stream(spark: SparkSession, source_dir: str, families: DataFrame
                        checkpoint: str, max_files_per_trigger: int | None = None,
                        available_now: bool = True):
     """Apply arriving writes of declared families; quarantine the others."""
-    declared = [r.family for r in families.select("family").distinct()
-                .limit(MAX_FAMILIES + 1).collect()]
-    if len(declared) > MAX_FAMILIES:
-        raise ValueError("too many declared families")
     writes = file_stream(spark, source_dir, WRITES_SCHEMA, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            ok = F.col("family").isin(declared)
-            write_batch(batch.where(~ok), f"{table}/rejects", batch_id)
-            write_batch(resolve(batch.where(ok)), f"{table}/cells", batch_id)
+            write_batch(family_rejects(batch, families), f"{table}/rejects", batch_id)
+            write_batch(resolve(declared_writes(batch, families)), f"{table}/cells", batch_id)
         finally:
             batch.unpersist()
 
