@@ -14,6 +14,7 @@ run again gives the same windows.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import deque
 from collections.abc import Iterator
 
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.pretokens import PieceSplitter, Remembered, tokenizer_from
+from quarry.llm.pretokens import PieceSplitter, Remembered, piece_encoder, tokenizer_from
 from quarry.llm.rows import column
 from quarry.sources.tables import read_table
 
@@ -92,19 +93,19 @@ class _Encoder:
     def __init__(self, definition: str):
         self._tokenizer = tokenizer_from(definition)
         self._split = PieceSplitter(self._tokenizer, PIECES).split
-        self._bytes = Remembered(self._encoded)
+        encode = piece_encoder(definition)
+        self._bytes = Remembered(lambda piece: array("I", encode(piece)).tobytes())
         vocabulary = self._tokenizer.get_vocab()
         self.sentence_end = np.zeros(max(vocabulary.values()) + 1, bool)
         # A line break is spelled Ċ in byte-level vocabularies.
         self.sentence_end[[i for t, i in vocabulary.items() if t[-1] in ".!?" or "Ċ" in t]] = True
 
-    def _encoded(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
-
     def encode(self, text: str | None) -> np.ndarray:
         pieces = self._split(text or "")
-        data = self._encoded(text) if pieces is None else b"".join(map(self._bytes.__getitem__, pieces))
+        if pieces is None:
+            data = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        else:
+            data = b"".join(map(self._bytes.__getitem__, pieces))
         return np.frombuffer(data + END_OF_DOCUMENT.to_bytes(4, "little"), "<u4")
 
 

@@ -7,12 +7,14 @@ so a worker that remembers them calls the tokenizer only for new ones.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable
 from functools import lru_cache
 
 import regex
+import tiktoken
 from tokenizers import Tokenizer
 
 _LATIN = "A-Za-zªµºÀ-ÖØ-öø-ʯ"
@@ -77,3 +79,34 @@ class PieceSplitter:
         if text.isascii() or not _BEYOND_LATIN.search(text):
             return self._latin(text.lower() if self._lower else text)
         return None if _RARE.search(text) else self._full(self._normalise(text))
+
+
+def _byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in byte-level vocabularies.
+
+    Printable bytes stand for themselves; the others take the letters from
+    U+0100 on, in order.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def piece_encoder(definition: str) -> Callable[[str], list[int]]:
+    """A function from one piece to its ids in a byte-level vocabulary.
+
+    Where tokens are numbered in the order of their merges, as they usually
+    are, the numbers alone say which pair to merge next. A ranked encoder then
+    gives the same ids several times faster than the tokenizer.
+    """
+    tokenizer, model = tokenizer_from(definition), json.loads(definition)["model"]
+    merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+    made = [model["vocab"][a + b] for a, b in merges]
+    letters = _byte_letters()
+    if made != sorted(made) or not set(letters) <= set(model["vocab"]):
+        return lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids
+    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    ranks = {bytes(map(letters.__getitem__, token)): i
+             for token, i in model["vocab"].items() if token not in special}
+    return tiktoken.Encoding("pieces", pat_str=r"[\s\S]+", mergeable_ranks=ranks,
+                             special_tokens={}).encode_ordinary
