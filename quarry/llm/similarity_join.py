@@ -11,7 +11,8 @@ with each other: each is compared with the hub of the group, the class that
 shares most signatures, and every comparison is exact. The hub then leaves, and
 the groups that still hold unconnected classes choose another, until a round
 connects nothing new. Work thus grows with the rows, not with the square of a
-group.
+group. The price is that a link can stay unseen if neither of its two classes
+becomes a hub of a group they share before the rounds end.
 """
 
 from __future__ import annotations
