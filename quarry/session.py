@@ -3,11 +3,13 @@
 Jobs that cut lineage (``DataFrame.checkpoint``) or keep streaming progress
 need a folder every executor can reach.  Clusters name it in
 ``spark.checkpoint.dir``; this module reads that setting and never invents
-a machine-local one.
+a machine-local one there.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,7 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     Also makes sure the SparkContext uses it for ``DataFrame.checkpoint``.
-    Raises when the cluster names no such folder.
+    A local session without one gets a fresh temporary folder; a cluster that
+    names none is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -52,6 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         # Set with SparkContext.setCheckpointDir; that call adds a unique
         # sub-folder, whose parent is the configured folder.
         root = sc.getCheckpointDir().rsplit("/", 1)[0]
+    if not root and re.match(r"local(\[|$)", sc.master):
+        root = tempfile.mkdtemp(prefix="quarry-checkpoint-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder shared by all "
