@@ -91,10 +91,10 @@ LOOK_ALIKES = {
     "ѕ": "s", "һ": "h", "ԁ": "d", "ԛ": "q", "ԝ": "w", "А": "A", "В": "B", "С": "C", "Е": "E",
     "Н": "H", "І": "I", "К": "K", "М": "M", "О": "O", "Р": "P", "Т": "T", "Х": "X", "α": "a",
     "ο": "o", "ν": "v", "ρ": "p", "ι": "i", "Ο": "O", "Α": "A", "Ι": "I", "‐": "-", "‑": "-",
-    "–": "-", "—": "-", "−": "-", "․": ".", "。": ".", "・": ".", " ": " ", " ": " ",
-    " ": " ",
+    "–": "-", "—": "-", "−": "-", "․": ".", "。": ".", "・": ".", "\u00a0": " ", "\u2009": " ",
+    "\u202f": " ",
 }
-_ZERO_WIDTH = re.compile("[­​-‍⁠﻿]+")
+_ZERO_WIDTH = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]+")
 
 
 class _Folding(dict):

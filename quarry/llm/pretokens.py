@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 _LATIN = "A-Za-zªµºÀ-ÖØ-öø-ʯ"
 _LATIN_NUMBERS = "0-9²³¹¼-¾"
 #: Unicode white space; Python's own class also has U+001C to U+001F.
-_WHITE = r"\t-\r \x85\xa0  -     　"
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _BEYOND_LATIN = re.compile("[^\x00-ɏ]")
 #: Rare scripts, whose letters differ between versions of Unicode.
 _RARE = re.compile("[\U00010000-\U0001efff\U00020000-\U0010ffff]")
