@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.ordering import packed_codes, unpacked_codes
+from quarry.operators.pairs import pairs_within_groups
 from quarry.operators.ranking import number_rows, top_k
+from quarry.session import checkpoint_root
 
 CLICK, CART, PURCHASE, FAVOURITE = 0, 1, 2, 3
 UNKNOWN_GENDER = 2
@@ -205,3 +207,45 @@ def user_seller_features(rows: DataFrame) -> DataFrame:
         age.alias("age_range"), gender.alias("gender"),
         *[f"action{code}" for code in ACTION_CODES],
         *[gender.eqNullSafe(code).cast("int").alias(f"gender{code}") for code in GENDER_CODES])
+
+
+def bought_together(log: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` item pairs with most common buyers, and their lift over chance.
+
+    The distinct purchases are read several times, so they are stored once in
+    the shared checkpoint folder. Item counts are joined to the ``k`` pairs only.
+    """
+    checkpoint_root(log.sparkSession)
+    bought = (log.where((F.col("action_type") == PURCHASE) & F.col("user_id").isNotNull()
+                        & F.col("item_id").isNotNull())
+              .select("user_id", "item_id").distinct().checkpoint(eager=True))
+    n_users = bought.select("user_id").distinct().count()
+    counts = (pairs_within_groups(bought, ["user_id"], "item_id")
+              .groupBy(F.col("a").alias("item_a"), F.col("b").alias("item_b"))
+              .agg(F.count(F.lit(1)).alias("n_buyers")))
+    best = top_k(counts, [F.col("n_buyers").desc(), F.col("item_a"), F.col("item_b")], k)
+    per_item = bought.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+    lift = F.col("n_buyers") * F.lit(float(n_users)) / (F.col("n_a") * F.col("n_b"))
+    return (best
+            .join(per_item.select(F.col("item_id").alias("item_a"), F.col("n").alias("n_a")), "item_a")
+            .join(per_item.select(F.col("item_id").alias("item_b"), F.col("n").alias("n_b")), "item_b")
+            .select("rank", "item_a", "item_b", "n_buyers", "n_a", "n_b", lift.alias("lift"))
+            .orderBy("rank"))
+
+
+def interest_conversion(log: DataFrame) -> DataFrame:
+    """Per seller, shoppers with a cart or favourite action and those who bought there since.
+
+    A shopper converts when their last purchase is not earlier than their
+    first sign of interest, so one aggregation per shopper and seller decides.
+    """
+    action, day = F.col("action_type"), F.col("time_stamp")
+    shoppers = (log.where(action.isin(CART, PURCHASE, FAVOURITE))
+                .groupBy("seller_id", "user_id")
+                .agg(F.min(F.when(action != PURCHASE, day)).alias("start"),
+                     F.max(F.when(action == PURCHASE, day)).alias("bought"))
+                .where(F.col("start").isNotNull()))
+    return (shoppers.groupBy("seller_id")
+            .agg(F.count(F.lit(1)).alias("n_interested"),
+                 F.count_if(F.col("bought") >= F.col("start")).alias("n_converted"))
+            .withColumn("share", F.col("n_converted") / F.col("n_interested")))

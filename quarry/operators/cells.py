@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import number_rows
@@ -89,3 +89,16 @@ def qualifier_inventory(cells: DataFrame) -> DataFrame:
     return cells.groupBy("family", "qualifier").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("value") == "").alias("n_empty"))
+
+
+def history(writes: DataFrame, families: DataFrame) -> DataFrame:
+    """Every version of every declared cell with the time it held.
+
+    A version's value is the greatest one written with it; it holds until the
+    cell's next version, and the newest one has no end.
+    """
+    versions = (declared_writes(writes, families).groupBy(*CELL, "version")
+                .agg(F.max("value").alias("value")))
+    following = F.lead("version").over(Window.partitionBy(*CELL).orderBy("version"))
+    return versions.select(*CELL, F.col("version").alias("valid_from"),
+                           following.alias("valid_to"), "value")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.pairs import pairs_within_groups
 from quarry.operators.ranking import top_k
+from quarry.session import checkpoint_root
 
 BLANKS = "[ \t]+"
 
@@ -151,3 +152,29 @@ def recommendations(edges: DataFrame, k: int = 10) -> DataFrame:
     return (fresh.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k)
             .select("person", "rank", "candidate", "n_common"))
+
+
+def influence(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
+    """``person, score, n_listed_by``: PageRank after exactly ``steps`` steps.
+
+    Everyone passes their score on in equal parts to the people they list;
+    the score of people who list nobody goes to all alike. Scores are stored
+    after each step, so plans stay short and a lost executor costs one step.
+    """
+    checkpoint_root(edges.sparkSession)
+    edges = edges.select("person", "friend").checkpoint(eager=True)
+    people = friend_counts(edges).checkpoint(eager=True)
+    n = people.count()
+    scores = people.withColumn("score", F.lit(1.0 / max(n, 1)))
+    idle = F.sum(F.when(F.col("n_friends") == 0, F.col("score")))
+    for _ in range(steps if n else 0):
+        spread = scores.agg(idle).first()[0] or 0.0
+        passed = scores.where(F.col("n_friends") > 0).select(
+            "person", (F.col("score") / F.col("n_friends")).alias("part"))
+        received = (edges.join(passed, "person")
+                    .groupBy(F.col("friend").alias("person")).agg(F.sum("part").alias("received")))
+        score = (1 - damping + damping * spread) / n + damping * F.coalesce("received", F.lit(0.0))
+        scores = (people.join(received, "person", "left")
+                  .select("person", "n_friends", "n_listed_by", score.alias("score"))
+                  .checkpoint(eager=True))
+    return scores.select("person", "score", "n_listed_by")

@@ -10,7 +10,7 @@ map side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import token_array
@@ -87,3 +87,23 @@ def approx_top_words(lines: DataFrame, stop_words: DataFrame | None, col: str =
                      report_share: float = 0.005, support: float = 0.001) -> DataFrame:
     """Words holding at least ``report_share`` of the kept tokens, with counts."""
     return heavy_hitters(kept_words(lines, stop_words, col), "word", report_share, support)
+
+
+def keywords(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 5,
+             min_length: int = 3) -> DataFrame:
+    """The ``k`` words of each document with the highest TF-IDF score.
+
+    The score is ``n * ln((N + 1) / (df + 1))``: occurrences in the document,
+    number of documents, documents that hold the word. Ties go to the word
+    that sorts first. A document without words has no rows.
+    """
+    n_docs = docs.count()
+    words = docs.select(id_col, F.explode(token_array(F.col(text_col), True)).alias("word"))
+    found = (words.where(F.length("word") >= min_length)
+             .groupBy(id_col, "word").agg(F.count(F.lit(1)).alias("n")))
+    spread = found.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    score = F.col("n") * F.log(F.lit(n_docs + 1.0) / (F.col("df") + 1))
+    order = Window.partitionBy(id_col).orderBy(F.col("score").desc(), F.col("word"))
+    return (found.join(spread, "word").withColumn("score", score)
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select(id_col, "rank", "word", "n", "df", "score"))

@@ -8,11 +8,11 @@ compares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import activity as act
-from quarry.sources.activity import (accepted_activity, classify_lines,
+from quarry.sources.activity import (accepted_activity, classify_lines, read_lines,
                                      rejected_activity)
 from quarry.sources.sinks import (read_csv_with_header, write_csv_rows, write_csv_with_header,
                                   write_key_counts)
@@ -138,6 +138,16 @@ def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.approx_top_items(read_table(spark, data_dir, "user_log"))
 
 
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 item pairs most often bought by the same people, with their lift."""
+    return act.bought_together(read_table(spark, data_dir, "user_log"), 100)
+
+
+def interest_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interested shoppers per seller, and how many of them went on to buy there."""
+    return act.interest_conversion(read_table(spark, data_dir, "user_log"))
+
+
 # --- jobs with explicit paths ---------------------------------------------
 
 def validate_activity_job(spark: SparkSession, lines_path: str, out_path: str) -> dict:
@@ -148,7 +158,7 @@ def validate_activity_job(spark: SparkSession, lines_path: str, out_path: str) -
     reason.  Returns the numbers of lines read and dropped.
     """
     seen = Observation("activity_lines")
-    rows = classify_lines(spark.read.parquet(lines_path)).observe(
+    rows = classify_lines(read_lines(spark, lines_path)).observe(
         seen, F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("reason").isNotNull()).alias("dropped"))
     status = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
@@ -170,14 +180,14 @@ def read_validated(spark: SparkSession, out_path: str, accepted: bool = True) ->
 def popular_items_job(spark: SparkSession, lines_path: str, out_path: str,
                       k: int = 100) -> None:
     """Rank items from raw activity lines; write ``item<TAB>count`` lines."""
-    ranked = act.popular_items(accepted_activity(spark.read.parquet(lines_path)), k)
+    ranked = act.popular_items(accepted_activity(read_lines(spark, lines_path)), k)
     write_key_counts(ranked, "item_id", out_path)
 
 
 def popular_sellers_job(spark: SparkSession, lines_path: str, out_path: str,
                         k: int = 100, include_missing_age: bool = False) -> None:
     """Rank sellers for young users from raw lines; write ``seller<TAB>count`` lines."""
-    ranked = act.popular_sellers(accepted_activity(spark.read.parquet(lines_path)), k,
+    ranked = act.popular_sellers(accepted_activity(read_lines(spark, lines_path)), k,
                                  include_missing_age)
     write_key_counts(ranked, "seller_id", out_path)
 
@@ -227,7 +237,7 @@ def ranking_csv_job(spark: SparkSession, lines_path: str, out_path: str,
 
     The columns are ``rank``, the key and ``n``; one file, in rank order.
     """
-    rows = accepted_activity(spark.read.parquet(lines_path))
+    rows = accepted_activity(read_lines(spark, lines_path))
     if key == "item_id":
         ranked = act.popular_items(rows, k)
     elif key == "seller_id":
@@ -238,6 +248,44 @@ def ranking_csv_job(spark: SparkSession, lines_path: str, out_path: str,
                           order=[F.col("rank")], single_file=True)
 
 
+def shopping_report_job(spark: SparkSession, lines_path: str, out_path: str) -> dict:
+    """Item and seller rankings and buyers by gender and age, from one set of raw lines.
+
+    The accepted rows are written once to ``<out>/rows`` and read by every
+    report. Each report goes to a folder of its own, ``<out>/items``,
+    ``sellers``, ``gender`` and ``age``, as ``rank, code, n, share``. Returns
+    the numbers of lines read and dropped.
+    """
+    seen = Observation("activity_lines")
+    classified = classify_lines(read_lines(spark, lines_path)).observe(
+        seen, F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("reason").isNotNull()).alias("dropped"))
+    (classified.where(F.col("reason").isNull()).drop("line", "reason")
+     .write.mode("overwrite").parquet(f"{out_path}/rows"))
+    rows = spark.read.parquet(f"{out_path}/rows")
+    no_share = F.lit(None).cast("double")
+    reports = {
+        "items": act.popular_items(rows).withColumn("share", no_share),
+        "sellers": act.popular_sellers(rows).withColumn("share", no_share)}
+    for name, code in (("gender", "gender"), ("age", "age_range")):
+        smallest = Window.orderBy("n", F.col(code).asc_nulls_last())  # one row per code
+        reports[name] = act.buyer_shares(rows, [code]).withColumn(
+            "rank", F.row_number().over(smallest))
+    codes = {"items": "item_id", "sellers": "seller_id", "gender": "gender", "age": "age_range"}
+    for name, report in reports.items():
+        (report.select("rank", F.col(codes[name]).cast("bigint").alias("code"), "n", "share")
+         .write.mode("overwrite").parquet(f"{out_path}/{name}"))
+    return dict(seen.get)
+
+
+def read_shopping_report(spark: SparkSession, out_path: str) -> DataFrame:
+    """The four reports written by ``shopping_report_job`` as one table."""
+    parts = [spark.read.parquet(f"{out_path}/{name}").select(
+        F.lit(name).alias("report"), "rank", "code", "n", "share")
+        for name in ("items", "sellers", "gender", "age")]
+    return parts[0].unionAll(parts[1]).unionAll(parts[2]).unionAll(parts[3])
+
+
 # --- reference SQL ----------------------------------------------------------
 
 ACCEPTED_ACTIVITY_SQL = """
@@ -359,3 +407,29 @@ SELLER_BUYER_COUNTS_SQL = """
 SELECT seller_id, count(DISTINCT user_id) AS n_buyers, count(*) AS n_purchases
 FROM user_log WHERE action_type = 2 GROUP BY seller_id
 """
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT user_id, item_id FROM user_log WHERE action_type = 2),
+c AS (SELECT item_id, count(*) AS n FROM b GROUP BY item_id),
+p AS (SELECT x.item_id AS item_a, y.item_id AS item_b, count(*) AS n_buyers
+      FROM b x JOIN b y ON x.user_id = y.user_id AND x.item_id < y.item_id GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY n_buyers DESC, item_a, item_b) AS INTEGER) AS rank,
+       item_a, item_b, n_buyers, ca.n AS n_a, cb.n AS n_b,
+       n_buyers * (SELECT count(DISTINCT user_id) FROM b) / (ca.n * cb.n) AS lift
+FROM p JOIN c ca ON ca.item_id = item_a JOIN c cb ON cb.item_id = item_b
+ORDER BY rank LIMIT 100
+"""
+
+INTEREST_CONVERSION_SQL = """
+WITH s AS (
+  SELECT seller_id, user_id, min(time_stamp) AS start FROM user_log
+  WHERE action_type IN (1, 3) GROUP BY ALL),
+c AS (
+  SELECT DISTINCT s.seller_id, s.user_id FROM s JOIN user_log l
+  ON l.seller_id = s.seller_id AND l.user_id = s.user_id
+  WHERE l.action_type = 2 AND l.time_stamp >= s.start)
+SELECT s.seller_id, count(*) AS n_interested, count(c.user_id) AS n_converted,
+       count(c.user_id) / count(*) AS share
+FROM s LEFT JOIN c ON c.seller_id = s.seller_id AND c.user_id = s.user_id
+GROUP BY s.seller_id
+"""

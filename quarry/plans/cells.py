@@ -1,12 +1,11 @@
 """Student-table jobs: queries over ``cell_writes`` and ``cell_families``, and
 the table's life cycle as a Spark catalog table.
 
-The stored table is ``row_key, qualifier, value, version`` partitioned by
-``family`` and a hash ``bucket`` of the row key.  Declared families and the
-version each was added in live in a table property.  An upsert resolves the
-batch, reads back only the ``(family, bucket)`` partitions the batch
-touches, resolves them together, and overwrites just those partitions, so a
-small batch never rewrites the whole table.
+The stored table keeps every resolved batch of writes in a partition of its
+own, so an upsert costs what its batch costs and leaves other files alone.
+Reading resolves the batches together. A batch that is merged again replaces
+its own partition. Declared families and the version each was added in live
+in a table property.
 """
 
 from __future__ import annotations
@@ -17,12 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import cells as ops
-from quarry.session import checkpoint_root
 from quarry.sources.tables import read_table
 
 FAMILIES_PROPERTY = "quarry.families"
-DEFAULT_BUCKETS = 16
-TABLE_COLUMNS = ["row_key", "qualifier", "value", "version", "family", "bucket"]
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -63,6 +59,11 @@ def qualifier_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.qualifier_inventory(_latest(spark, data_dir))
 
 
+def cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value each cell has held, with the versions it held from and until."""
+    return ops.history(*_inputs(spark, data_dir))
+
+
 # --- the stored table -----------------------------------------------------
 
 def _quote(text: str) -> str:
@@ -70,8 +71,7 @@ def _quote(text: str) -> str:
 
 
 def create_table(spark: SparkSession, name: str, families: dict[str, int],
-                 replace: bool = False, location: str | None = None,
-                 buckets: int = DEFAULT_BUCKETS) -> None:
+                 replace: bool = False, location: str | None = None) -> None:
     """Create an empty cell table with the given families (and added versions).
 
     An existing table is an error unless ``replace`` is set.
@@ -80,13 +80,12 @@ def create_table(spark: SparkSession, name: str, families: dict[str, int],
         if not replace:
             raise ValueError(f"table {name} exists; pass replace=True to replace it")
         drop_table(spark, name)
-    props = {FAMILIES_PROPERTY: json.dumps(families, sort_keys=True),
-             "quarry.buckets": str(buckets)}
-    prop_sql = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in props.items())
-    where = f" LOCATION {_quote(location)}" if location else ""
-    spark.sql(f"CREATE TABLE {name} (row_key STRING, qualifier STRING, value STRING, "
-              f"version BIGINT, family STRING, bucket INT) USING parquet "
-              f"PARTITIONED BY (family, bucket){where} TBLPROPERTIES ({prop_sql})")
+    prop = f"{_quote(FAMILIES_PROPERTY)} = {_quote(json.dumps(families, sort_keys=True))}"
+    for table, suffix in ((name, ""), (f"{name}_rejects", "_rejects")):
+        where = f" LOCATION {_quote(location.rstrip('/') + suffix)}" if location else ""
+        spark.sql(f"CREATE TABLE {table} (row_key STRING, family STRING, qualifier STRING, "
+                  f"value STRING, version BIGINT, batch STRING) USING parquet "
+                  f"PARTITIONED BY (batch){where} TBLPROPERTIES ({prop})")
 
 
 def _property(spark: SparkSession, name: str, key: str) -> str:
@@ -114,49 +113,49 @@ def drop_table(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}_rejects")
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("row_key"), F.lit(buckets)).cast("int")
+def _batch_name(writes: DataFrame) -> str:
+    """A name that only the same writes give, in whatever order they come."""
+    row = writes.agg(F.count(F.lit(1)), F.sum(
+        F.xxhash64(*ops.CELL_COLUMNS).cast("decimal(38,0)"))).first()
+    return f"{row[0]}_{row[1] or 0}"
+
 
+def _replace_batch(spark: SparkSession, table: str, batch: str, rows: DataFrame) -> None:
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (batch = {_quote(batch)}) "
+              "SELECT * FROM {rows}", rows=rows.select(*ops.CELL_COLUMNS))
 
-def upsert(spark: SparkSession, name: str, writes: DataFrame) -> DataFrame:
+
+def upsert(spark: SparkSession, name: str, writes: DataFrame, batch: str | None = None
+           ) -> DataFrame:
     """Merge ``writes`` into the table; return the rejected writes.
 
-    Rejected writes (undeclared families) are also appended to the table
-    ``<name>_rejects``.  Merging the same writes again leaves the table as
-    it is.
+    Rejected writes (undeclared families) are kept in ``<name>_rejects``.
+    ``batch`` names the writes, by default after their content. Merging a
+    batch again replaces what it wrote before, in both tables.
     """
     families = list(declared_families(spark, name))
-    buckets = int(_property(spark, name, "quarry.buckets"))
     writes = writes.select(*ops.CELL_COLUMNS)
-    rejects = writes.where(~F.col("family").isin(families))
-    rejects.write.mode("append").saveAsTable(f"{name}_rejects")
-    batch = (ops.resolve(writes.where(F.col("family").isin(families)))
-             .withColumn("bucket", _bucket(buckets)))
-    touched = [(r.family, r.bucket) for r in batch.select("family", "bucket").distinct()
-               .limit(len(families) * buckets + 1).collect()]
-    if touched:
-        keep = F.lit(False)
-        for family, bucket in touched:
-            keep = keep | ((F.col("family") == family) & (F.col("bucket") == bucket))
-        current = spark.table(name).where(keep).select(*ops.CELL_COLUMNS)
-        checkpoint_root(spark)
-        merged = (ops.resolve(current.unionByName(batch.drop("bucket")))
-                  .withColumn("bucket", _bucket(buckets))
-                  .select(*TABLE_COLUMNS)
-                  .checkpoint(eager=True))
-        mode_key = "spark.sql.sources.partitionOverwriteMode"
-        before = spark.conf.get(mode_key)
-        spark.conf.set(mode_key, "dynamic")
-        try:
-            merged.write.insertInto(name, overwrite=True)
-        finally:
-            spark.conf.set(mode_key, before)
+    batch = batch or _batch_name(writes)
+    known = F.col("family").isin(families)
+    rejects = writes.where(~known)
+    _replace_batch(spark, f"{name}_rejects", batch, rejects)
+    _replace_batch(spark, name, batch, ops.resolve(writes.where(known)))
     return rejects
 
 
 def table_cells(spark: SparkSession, name: str) -> DataFrame:
     """The stored current cells as ``row_key, family, qualifier, value, version``."""
-    return spark.table(name).select(*ops.CELL_COLUMNS)
+    return ops.resolve(spark.table(name)).select(*ops.CELL_COLUMNS)
+
+
+def compact(spark: SparkSession, name: str, into: str, location: str | None = None) -> None:
+    """Write the current cells of ``name`` to a new table ``into``, as one batch.
+
+    Reading a table gets slower with the number of its batches; the compacted
+    table starts with one. Swap the two, then drop the old one.
+    """
+    create_table(spark, into, declared_families(spark, name), location=location)
+    _replace_batch(spark, into, "compacted", table_cells(spark, name))
 
 
 def store_latest_cells(spark: SparkSession, writes: DataFrame, families: DataFrame,
@@ -209,3 +208,14 @@ def _map_sql(family: str) -> str:
 
 CELL_ROWS_SQL = _LATEST_SQL + "SELECT row_key, " + ", ".join(
     _map_sql(f) for f in ops.STUDENT_FAMILIES) + " FROM latest GROUP BY row_key"
+
+CELL_HISTORY_SQL = """
+WITH v AS (
+  SELECT row_key, family, qualifier, version, max(value) AS value FROM cell_writes
+  WHERE family IN (SELECT family FROM cell_families)
+  GROUP BY row_key, family, qualifier, version)
+SELECT row_key, family, qualifier, version AS valid_from,
+       lead(version) OVER (PARTITION BY row_key, family, qualifier ORDER BY version) AS valid_to,
+       value
+FROM v
+"""

@@ -77,6 +77,11 @@ def friend_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.recommendations(_stored(_edges(spark, data_dir)), 10)
 
 
+def friend_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of everyone named in a friend list, after 20 steps."""
+    return graph.influence(_edges(spark, data_dir))
+
+
 def read_friend_lines(spark: SparkSession, input_path: str | list[str]) -> DataFrame:
     """Friend lists from a Parquet table (``line`` column) or from text files.
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import text
 from quarry.operators.ranking import top_k
+from quarry.session import scratch_path
 from quarry.sources.sinks import write_ranked_words
 from quarry.sources.tables import read_table
 
@@ -45,23 +48,40 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.approx_top_words(*_inputs(spark, data_dir))
 
 
+def document_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five words that most set each document apart from the others (TF-IDF)."""
+    return text.keywords(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def top_words_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the ranking job writes for the corpus."""
+    out = scratch_path(spark, "top-words")
+    top_words_job(spark, f"{data_dir}/text_lines.parquet", out,
+                  stop_word_paths=[f"{data_dir}/stop_words.parquet"])
+    return spark.read.text(out).withColumnRenamed("value", "line")
+
+
+def _read_column(spark: SparkSession, paths: list[str], name: str) -> DataFrame:
+    tables = [p for p in paths if p.rstrip("/").endswith(".parquet")]
+    files = [p for p in paths if p not in tables]
+    parts = [spark.read.parquet(p).select(name) for p in tables]
+    if files:
+        parts.append(spark.read.text(files).withColumnRenamed("value", name))
+    return reduce(DataFrame.unionAll, parts)
+
+
 def top_words_job(spark: SparkSession, input_path: str, output_path: str,
                   stop_word_paths: list[str] | None = None, fold_case: bool = False,
                   k: int = 100) -> dict:
     """Rank words of text files (or a Parquet ``line`` table) and write them.
 
-    ``input_path`` ending in ``.parquet`` is read as a table with a ``line``
-    column; anything else as plain text files, one line per row.  Each stop
-    list holds one literal entry per line, and the lists add up.  Writes
+    A path ending in ``.parquet`` is read as a table with a ``line`` (stop
+    lists: ``word``) column; anything else as plain text files, one line per
+    row.  Stop lists hold literal entries and add up.  Writes
     ``rank<TAB>word,count`` lines and returns the lines read and tokens kept.
     """
-    if input_path.rstrip("/").endswith(".parquet"):
-        lines = spark.read.parquet(input_path).select("line")
-    else:
-        lines = spark.read.text(input_path).withColumnRenamed("value", "line")
-    stop = None
-    if stop_word_paths:
-        stop = spark.read.text(stop_word_paths).withColumnRenamed("value", "word")
+    lines = _read_column(spark, [input_path], "line")
+    stop = _read_column(spark, stop_word_paths, "word") if stop_word_paths else None
     read_obs, kept_obs = Observation("lines"), Observation("kept")
     lines = lines.observe(read_obs, F.count(F.lit(1)).alias("lines_read"))
     kept = text.kept_words(lines, stop, fold_case=fold_case).observe(
@@ -109,3 +129,7 @@ SELECT (SELECT count(*) FROM per_line) AS n_lines,
        (SELECT count(*) FROM k) AS n_kept,
        (SELECT count(DISTINCT word) FROM k) AS n_distinct
 """
+
+TOP_WORDS_LINES_SQL = f"""
+SELECT concat(rank, chr(9), word, ',', n) AS line FROM ({TOP_WORDS_SQL})
+"""

@@ -13,7 +13,7 @@ shuffle and Catalyst prunes the fields a query does not use.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +45,18 @@ DIGITS = r"\A[0-9]+\z"
 MISSING = '""'
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw lines from a Parquet table (``source, line_no, line``) or from text files.
+
+    Lines of text files carry the name of their file and no number.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path)
+    return spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("source"), F.lit(None).cast("bigint").alias("line_no"),
+        F.col("value").alias("line"))
+
+
 def _fields(line: Column) -> Column:
     # limit -1 keeps trailing empty fields, so "a,...,h," has nine fields.
     return F.split(line, ",", -1)
