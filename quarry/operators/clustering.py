@@ -121,6 +121,22 @@ def fit(points: DataFrame, centres: Sequence[Centre], steps: int,
     return done
 
 
+def fold_batch(points: DataFrame, saved: Sequence[Centre]) -> list[tuple[Centre, int]]:
+    """Saved centres after a new batch of points, each with its number of new members.
+
+    Every point joins the nearest saved centre. The new centre is the mean of
+    all members so far, which the saved mean and count give without the
+    earlier points.
+    """
+    folded = []
+    for old, new in zip(saved, step(points, saved)):
+        n = old.n_points + new.n_points
+        mean = old.center if n == 0 else tuple(
+            (a * old.n_points + b * new.n_points) / n for a, b in zip(old.center, new.center))
+        folded.append((Centre(old.cluster_id, n, mean), new.n_points))
+    return folded
+
+
 def fit_until_stable(points: DataFrame, centres: Sequence[Centre],
                      max_steps: int = 100) -> tuple[int, list[Centre]]:
     """Steps until a step assigns every point as the step before, or ``max_steps``.

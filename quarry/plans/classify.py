@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from quarry.operators import activity as act
 from quarry.operators import classify as clf
 from quarry.plans.activity import ACCEPTED_ACTIVITY_SQL, activity_rows
-from quarry.sources.activity import accepted_activity
-from quarry.sources.sinks import write_csv_rows, write_csv_with_header
+from quarry.sources.activity import accepted_activity, read_lines
+from quarry.sources.sinks import read_csv_rows, write_csv_rows, write_csv_with_header
 from quarry.sources.tables import read_table
 
 FRACTION = 0.7
@@ -107,7 +107,7 @@ def classifier_report_job(spark: SparkSession, lines_path: str, labels_path: str
     report is written as one CSV file with a header; the fitted weights are
     returned.
     """
-    features = act.user_seller_features(accepted_activity(spark.read.parquet(lines_path)))
+    features = act.user_seller_features(accepted_activity(read_lines(spark, lines_path)))
     rows = clf.training_set(spark.read.parquet(labels_path), features)
     split_rows = clf.train_test_split(rows, FRACTION, seed).persist(
         StorageLevel.MEMORY_AND_DISK)
@@ -122,10 +122,41 @@ def classifier_report_job(spark: SparkSession, lines_path: str, labels_path: str
 
 def features_job(spark: SparkSession, lines_path: str, output_path: str) -> None:
     """Write user-seller features from raw activity lines as headerless CSV."""
-    feats = act.user_seller_features(accepted_activity(spark.read.parquet(lines_path)))
+    feats = act.user_seller_features(accepted_activity(read_lines(spark, lines_path)))
     write_csv_rows(feats, output_path)
 
 
+FEATURE_COLUMNS = ("user_id bigint, seller_id bigint, age_range int, gender int, action0 bigint, "
+                   "action1 bigint, action2 bigint, action3 bigint, gender0 int, gender1 int, "
+                   "gender2 int")
+LABEL_COLUMNS = "user_id bigint, seller_id bigint, label int"
+
+
+def score_unlabelled_job(spark: SparkSession, features_path: str, labels_path: str,
+                         out_path: str) -> list[float]:
+    """Train on saved features and labels, then score the buyers that have no label.
+
+    Both inputs are headerless comma-separated files, the features as
+    ``features_job`` writes them. Scores go to ``<out>/scores``, the weights to
+    ``<out>/weights``; the weights are returned too.
+    """
+    features = read_csv_rows(spark, features_path, FEATURE_COLUMNS)
+    labels = read_csv_rows(spark, labels_path, LABEL_COLUMNS)
+    train = clf.training_set(labels, features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        weights = clf.fit_logistic(train)
+    finally:
+        train.unpersist()
+    clf.weights_frame(spark, weights).write.mode("overwrite").parquet(f"{out_path}/weights")
+    open_pairs = features.where((F.col("action2") > 0) & F.col("age_range").isNotNull()).join(
+        labels, clf.KEYS, "left_anti")
+    scored = open_pairs.select(*clf.KEYS, clf.margin(weights).alias("margin"))
+    (scored.withColumn("probability", 1 / (1 + F.exp(-F.col("margin"))))
+     .withColumn("prediction", (F.col("margin") > 0).cast("int"))
+     .write.mode("overwrite").parquet(f"{out_path}/scores"))
+    return weights
+
+
 # --- reference SQL ----------------------------------------------------------
 
 _FEATURES_SQL = f"""

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from quarry.functions.vectors import euclidean
 from quarry.operators import clustering as km
 from quarry.sources import points as pts
-from quarry.sources.sinks import read_centres, write_labelled_points
+from quarry.session import checkpoint_root, scratch_path
+from quarry.sources.sinks import read_centres, write_centre_iteration, write_labelled_points
 from quarry.sources.tables import read_table
 from quarry.streaming.common import path_exists
 
 STEPS = 3
 SEED = 10
 K = 5
+RESTARTS = 5
+RESTART_STEPS = 5
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,11 +114,51 @@ def centre_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return centre_movement(km.history_frame(spark, _history(spark, data_dir)))
 
 
+def kmeans_restarts(spark: SparkSession, data_dir: str, labelled_path: str | None = None
+                    ) -> DataFrame:
+    """Five runs from random starts, compared by squared error, the best one marked.
+
+    Every valid point is written to ``labelled_path`` (by default a new folder
+    in the shared checkpoint folder) with its cluster in the best run.
+    """
+    checkpoint_root(spark)
+    points = _points(spark, data_dir).checkpoint(eager=True)
+    starts = [km.seed_centres(points, K, SEED + run).collect() for run in range(RESTARTS)]
+    final = [km.fit(points, [km.Centre(r["cluster_id"], 0, tuple(r["center"])) for r in start],
+                    RESTART_STEPS)[-1] for start in starts]
+    errors = km.squared_error(points, final)
+    best = errors.index(min(errors))
+    write_labelled_points(km.assign(points, final[best]),
+                          labelled_path or scratch_path(spark, "kmeans-best-run"))
+    rows = [(run + 1, c.cluster_id, start["point_id"], c.n_points, list(c.center), errors[run],
+             run == best)
+            for run in range(RESTARTS) for start, c in zip(starts[run], final[run])]
+    return spark.createDataFrame(
+        rows, "run int, cluster_id int, start_point_id bigint, n_points bigint, "
+              "center array<double>, sse double, best boolean")
+
+
+def kmeans_centre_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The centre files that a run of three steps saves, read back."""
+    out = scratch_path(spark, "kmeans-files")
+    kmeans_job(spark, f"{data_dir}/points.parquet", f"{data_dir}/seed_centres.parquet", STEPS, out)
+    return read_centres(spark, f"{out}/centres")
+
+
+def kmeans_labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled-point lines that a run of three steps writes, with their parsed values."""
+    out = scratch_path(spark, "kmeans-labelled")
+    kmeans_job(spark, f"{data_dir}/points.parquet", f"{data_dir}/seed_centres.parquet", STEPS, out)
+    parts = F.split("value", "\t", 2)
+    return spark.read.text(f"{out}/labelled").select(
+        F.col("value").alias("line"), F.split(parts[0], ",").cast("array<double>").alias("coords"),
+        parts[1].cast("int").alias("cluster_id"))
+
+
 # --- jobs with explicit paths ---------------------------------------------
 
 def _save_iteration(spark: SparkSession, path: str):
     def save(iteration: int, centres: list[km.Centre]) -> None:
-        from quarry.sources.sinks import write_centre_iteration
         write_centre_iteration(km.history_frame(spark, [centres]), path, iteration)
     return save
 
@@ -131,13 +174,14 @@ def _same_inputs(spark: SparkSession, points: DataFrame, starting: list[km.Centr
         raise ValueError(f"{path} belongs to a run on other points or starting centres")
 
 
-def kmeans_job(spark: SparkSession, points_path: str, centres_path: str, steps: int,
-               output_path: str, dim: int = pts.DIMENSION,
-               label_with_previous: bool = False) -> list[list[km.Centre]]:
-    """Fit k-means from the caller's starting centres and save everything.
+def kmeans_job(spark: SparkSession, points_path: str, centres_path: str | None, steps: int,
+               output_path: str, dim: int = pts.DIMENSION, label_with_previous: bool = False,
+               k: int = K, seed: int = SEED) -> list[list[km.Centre]]:
+    """Fit k-means and save everything.
 
     ``points_path`` and ``centres_path`` are Parquet tables (``point_id,
-    coords`` and ``cluster_id, center``).  Writes the centres of each
+    coords`` and ``cluster_id, center``).  Without a table of centres the run
+    starts at ``k`` points that ``seed`` chooses.  Writes the centres of each
     iteration to ``<output>/centres/iteration=<i>`` as ``id,count,x1,...``
     lines as soon as the iteration finishes, and the labelled points to
     ``<output>/labelled`` as ``x1,...<TAB>cluster_id`` lines.  A run started
@@ -145,7 +189,8 @@ def kmeans_job(spark: SparkSession, points_path: str, centres_path: str, steps:
     fails if the points or the starting centres are not those it began with.
     """
     points = pts.valid_points(spark.read.parquet(points_path), dim)
-    starting = km.collect_centres(spark.read.parquet(centres_path))
+    starting = km.collect_centres(spark.read.parquet(centres_path) if centres_path
+                                  else km.seed_centres(points, k, seed))
     centres_dir = os.path.join(output_path, "centres")
     _same_inputs(spark, points, starting, os.path.join(output_path, "inputs"))
     history = load_history(spark, centres_dir)
@@ -157,6 +202,35 @@ def kmeans_job(spark: SparkSession, points_path: str, centres_path: str, steps:
     return done
 
 
+def kmeans_text_job(spark: SparkSession, points_path: str, centres_path: str, steps: int,
+                    output_path: str, dim: int) -> list[list[km.Centre]]:
+    """Fit k-means to point lines ``x1,...,xd`` from a saved centre file.
+
+    The centre file has lines ``id,count,x1,...,xd``. Writes to ``output_path``:
+    ``centres/iteration=<i>``, ``labelled`` (every used line unchanged, a tab,
+    its final cluster) and ``rejects`` (``source, line_no, line`` of unusable
+    lines). Equal lines are points of their own.
+    """
+    parts = F.split("value", ",", -1)
+    saved = spark.read.text(centres_path).select(
+        parts[0].cast("int"), parts[1].cast("bigint"),
+        F.slice(parts, 3, dim).cast("array<double>")).collect()
+    starting = sorted((km.Centre(r[0], r[1], tuple(r[2])) for r in saved),
+                      key=lambda c: c.cluster_id)
+    coords = pts.line_coords(F.col("line"), dim)
+    (pts.numbered_lines(spark, points_path).where(coords.isNull())
+     .write.mode("overwrite").parquet(f"{output_path}/rejects"))
+    points = (spark.read.text(points_path).withColumnRenamed("value", "line")
+              .select("line", coords.alias("coords")).where(F.col("coords").isNotNull()))
+    save = _save_iteration(spark, f"{output_path}/centres")
+    save(0, starting)
+    done = km.fit(points, starting, steps, history=[starting], on_iteration=save)
+    label = km.nearest(F.col("coords"), done[-1])["cluster_id"].cast("string")
+    (points.select(F.concat("line", F.lit("\t"), label).alias("value"))
+     .write.mode("overwrite").text(f"{output_path}/labelled"))
+    return done
+
+
 def load_history(spark: SparkSession, centres_dir: str) -> list[list[km.Centre]] | None:
     """Saved iterations under ``centres_dir``, or None when nothing is saved yet."""
     if not path_exists(spark, centres_dir):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import graph
+from quarry.operators.ranking import number_rows
 from quarry.session import checkpoint_root
 from quarry.sources.sinks import write_pair_lists
 from quarry.sources.tables import read_table
@@ -129,6 +130,15 @@ def common_friends_job(spark: SparkSession, input_path: str | list[str], output_
     return dict(seen.get)
 
 
+def read_pair_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``position, line`` of the pair lists written by ``common_friends_job``, in file order."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    order = [F.col("file"), F.col("split"), F.col("place")]
+    return number_rows(lines, order, "position").select("position", "line")
+
+
 def read_merged_lists(spark: SparkSession, merged_path: str) -> DataFrame:
     """The ``person, friend`` rows saved by ``common_friends_job``."""
     return spark.read.parquet(merged_path).select("person", "friend")
