@@ -6,13 +6,14 @@ shingles is partitioned at random, and a signature is what a set has in one
 part. Two similar sets differ in few shingles, so many parts are free of
 differences and there the two share their signatures.
 
-Equal sets form one class. Classes that share a signature are not all compared
-with each other: each is compared with the hub of the group, the class that
-shares most signatures, and every comparison is exact. The hub then leaves, and
-the groups that still hold unconnected classes choose another, until a round
-connects nothing new. Work thus grows with the rows, not with the square of a
-group. The price is that a link can stay unseen if neither of its two classes
-becomes a hub of a group they share before the rounds end.
+Equal sets form one class. Classes that share a signature are first compared
+with the hub of the group, the class that shares most signatures, and every
+comparison is exact. The hub then leaves, and the groups that still hold
+unconnected classes choose another, until a round connects nothing new. This
+connects large families with work that grows with their rows. In the groups
+that are still open, every two unconnected classes are then compared, so no
+link between classes that share a signature stays unseen. Outlines of the sets
+rule out most of these pairs before their texts are read.
 """
 
 from __future__ import annotations
@@ -28,12 +29,17 @@ from pyspark.sql import functions as F
 from quarry.llm.components import connected_components
 from quarry.llm.rows import column, stored
 from quarry.llm.shingles import mix, shingle_hashes
+from quarry.operators.pairs import pairs_within_groups
 from quarry.sources.tables import read_table
 
 #: Shingles that the union of two sets has in a part, on average.
 PART = 5
 #: Signatures per set and band.
 SIGNATURES = 56
+#: 64-bit words in the outline of a set.
+OUTLINE = 8
+#: Members of a group that meet those of another block in one task.
+BLOCK = 256
 
 
 def signatures(shingles: np.ndarray) -> np.ndarray:
@@ -98,6 +104,26 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
 
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """For each of the places that shingles are scattered to, whether it gets an odd number.
+
+    Outlines of two sets differ in no more places than the sets in shingles.
+    """
+    places = (mix(shingles, 11) % np.uint64(64 * OUTLINE)).astype(np.int64)
+    odd = np.bincount(places, minlength=64 * OUTLINE) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [np.unique(h) for h in shingle_hashes(batch.column(1))]
+        outlines = np.concatenate([np.empty(0, np.int64), *map(outline, sets)])
+        offsets = np.arange(len(sets) + 1, dtype=np.int32) * OUTLINE
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+             pa.ListArray.from_arrays(offsets, outlines)], names=["set_key", "size", "outline"])
+
+
 def _exact_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) of classes whose texts are similar."""
     hubs = texts.select(F.col("set_key").alias("b"), F.col("text").alias("b_text"))
@@ -140,6 +166,12 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = stored(spark, picked.join(involved, picked["id"] == involved["first_id"])
                    .dropDuplicates(["set_key"]).select("set_key", "text"), "involved-texts")
 
+    components = _connected(members, texts)
+    return _labelled(described, classes, components).withColumnRenamed("id", id_col)
+
+
+def _connected(members: DataFrame, texts: DataFrame) -> DataFrame | None:
+    """Components of the similar classes that share a signature; None if no two are similar."""
     links, components = None, None
     while True:
         hubs = members.groupBy("signature").agg(
@@ -148,13 +180,18 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         pairs = members.select(F.col("set_key").alias("a"), F.col("hub").alias("b")).distinct()
         if components is not None:
             pairs = _apart(pairs, components)
-        found = stored(spark, _exact_links(pairs, texts), "links")
+        found = stored(texts.sparkSession, _exact_links(pairs, texts), "links")
         if found.isEmpty():
             break
         links = found if links is None else links.unionAll(found)
         components = connected_components(links)
-        members = stored(spark, _unconnected(members.drop("hub"), components), "open-groups")
-    return _labelled(described, classes, components).withColumnRenamed("id", id_col)
+        members = stored(texts.sparkSession, _unconnected(members.drop("hub"), components),
+                         "open-groups")
+    found = stored(texts.sparkSession,
+                   _exact_links(_open_pairs(members, components, texts), texts), "last-links")
+    if not found.isEmpty():
+        components = connected_components(found if links is None else links.unionAll(found))
+    return components
 
 
 def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
@@ -165,13 +202,42 @@ def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
     return pairs.join(a, "a", "left").join(b, "b", "left").where(~same).select("a", "b")
 
 
-def _unconnected(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of the signature groups that hold more than one component."""
-    part = F.coalesce("component", "set_key")
-    placed = members.join(components.withColumnRenamed("node", "set_key"), "set_key", "left")
-    open_groups = (placed.groupBy("signature").agg(F.min(part).alias("x"), F.max(part).alias("y"))
-                   .where(F.col("x") < F.col("y")).select("signature"))
-    return members.join(open_groups, "signature")
+def _unconnected(members: DataFrame, components: DataFrame | None) -> DataFrame:
+    """Members of the signature groups that hold more than one component.
+
+    ``part`` is the component of a member, and ``members`` counts its group.
+    """
+    placed = members.select("signature", "set_key", "weight")
+    if components is None:
+        placed = placed.withColumn("part", F.col("set_key"))
+    else:
+        placed = (placed.join(components.withColumnRenamed("node", "set_key"), "set_key", "left")
+                  .withColumn("part", F.coalesce("component", "set_key")).drop("component"))
+    open_groups = (placed.groupBy("signature")
+                   .agg(F.min("part").alias("x"), F.max("part").alias("y"),
+                        F.count(F.lit(1)).alias("members"))
+                   .where(F.col("x") < F.col("y")).select("signature", "members"))
+    return placed.join(open_groups, "signature")
+
+
+def _open_pairs(members: DataFrame, components: DataFrame | None, texts: DataFrame) -> DataFrame:
+    """All pairs (a, b) of unconnected classes in a group, but those whose outlines differ too much.
+
+    Sets of similarity 3/4 differ in at most a seventh of their sizes' sum.
+    """
+    members = stored(texts.sparkSession, _unconnected(members, components), "last-groups")
+    outlines = (texts.join(members.select("set_key").distinct(), "set_key", "left_semi")
+                .select("set_key", "text")
+                .mapInArrow(_outlines, "set_key long, size long, outline array<long>"))
+    described = members.join(outlines, "set_key").select(
+        "signature", "members", F.struct("set_key", "part", "size", "outline").alias("member"))
+    a, b = F.col("a"), F.col("b")
+    apart = sum(F.bit_count(a["outline"][i].bitwiseXOR(b["outline"][i])) for i in range(OUTLINE))
+    most = a["size"] + b["size"]
+    return (pairs_within_groups(described, ["signature"], "member", "members", BLOCK)
+            .where((a["part"] != b["part"]) & (7 * F.abs(a["size"] - b["size"]) <= most)
+                   & (7 * apart <= most))
+            .select(a["set_key"].alias("a"), b["set_key"].alias("b")).distinct())
 
 
 def _labelled(described: DataFrame, classes: DataFrame, components: DataFrame | None) -> DataFrame:

@@ -119,6 +119,30 @@ def test_groups_equal_brute_force(spark):
     assert [found[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
 
 
+def test_a_link_is_found_although_every_hub_is_unlike_both_texts(spark):
+    # Made-up words, chosen so that each signature of the first two texts is also one of a
+    # text that shares more signatures and is similar to neither.
+    w = [f"155w{i}" for i in range(8)]
+    texts = [w[:7], w]
+    for i in range(12):
+        p, q, r, s, t, u, v, m, y, z = (f"{c}{i}" for c in "pqrstuvmyz")
+        texts += [[*w[:6], y, z], [*w[2:6], y, z, p, q], [y, *w[1:7], z],
+                  [r, y, *w[1:5], s, t], [u, v, *w[3:7], z, m]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in similarity_join.group_similar(docs).collect()}
+    assert found == {i: i for i in range(len(texts))} | {1: 0}
+
+
+def test_outlines_differ_no_more_than_the_sets():
+    rng = np.random.default_rng(6)
+    for size in (0, 1, 9, 300, 5000):
+        values = rng.integers(0, 2 ** 64, size + 40, np.uint64)
+        a, b = similarity_join.outline(values[:size]), similarity_join.outline(values[20:])
+        assert len(a) == similarity_join.OUTLINE
+        assert sum(int(x).bit_count() for x in (a ^ b).view(np.uint64)) <= 20 + 40
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99)], "a long, b long")
     found = {r["node"]: r["component"] for r in components.connected_components(edges).collect()}
