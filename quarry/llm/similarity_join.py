@@ -83,10 +83,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signed = [signatures(s).view(np.int64) for s in sets]
         offsets = np.cumsum([0, *map(len, signed)]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
+            [batch.column(0), batch.column(2), pa.array([len(s) for s in sets], pa.int64()),
              pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
              pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int64), *signed]))],
-            names=["id", "n_shingles", "set_key", "signatures"])
+            names=["id", "text_key", "n_shingles", "set_key", "signatures"])
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -151,19 +151,26 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     similarity is missed by its signatures about once in ten million.
     """
     spark = docs.sparkSession
-    picked = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
+    picked = docs.select(column(id_col).alias("id"), column(text_col).alias("text"),
+                         F.xxhash64(column(text_col)).alias("text_key"))
     kind = picked.schema["id"].dataType.simpleString()
     described = stored(spark, picked.mapInArrow(
-        _describe, f"id {kind}, n_shingles long, set_key long, signatures array<long>"),
+        _describe,
+        f"id {kind}, text_key long, n_shingles long, set_key long, signatures array<long>"),
         "shingle-sets")
     classes = (described.where(F.col("set_key").isNotNull())
-               .groupBy("set_key").agg(F.min("id").alias("first_id")))
+               .groupBy("set_key").agg(
+                   F.min("id").alias("first_id"),
+                   F.coalesce(F.min_by("text_key", "id"), F.min("text_key")).alias("first_text")))
     members = stored(spark, _candidates(described), "signature-groups")
     central = members.groupBy("set_key").agg(F.count(F.lit(1)).alias("weight"))
     members = stored(spark, members.join(central, "set_key"), "weighted-groups")
-    involved = stored(spark, classes.join(central, "set_key").select("set_key", "first_id"),
-                      "involved-classes")
-    texts = stored(spark, picked.join(involved, picked["id"] == involved["first_id"])
+    involved = stored(spark, classes.join(central, "set_key")
+                      .select("set_key", "first_id", "first_text"), "involved-classes")
+    # Ids can be null or repeated, so the text itself tells which row belongs to the class.
+    own = (picked["text_key"] == involved["first_text"]) & picked["id"].eqNullSafe(
+        involved["first_id"])
+    texts = stored(spark, picked.join(involved, own)
                    .dropDuplicates(["set_key"]).select("set_key", "text"), "involved-texts")
 
     components = _connected(members, texts)

@@ -134,6 +134,15 @@ def test_a_link_is_found_although_every_hub_is_unlike_both_texts(spark):
     assert found == {i: i for i in range(len(texts))} | {1: 0}
 
 
+def test_texts_with_repeated_or_null_ids_are_linked(spark):
+    one, two, three = ([f"{c}{i}" for i in range(60)] for c in "abc")
+    rows = [(1, one), (1, two), (2, [*one, "x"]), (3, [*two, "x"]), (None, three), (4, [*three, "x"])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string")
+    found = similarity_join.group_similar(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"]) for r in found) == [
+        (0, 4), (1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_outlines_differ_no_more_than_the_sets():
     rng = np.random.default_rng(6)
     for size in (0, 1, 9, 300, 5000):
