@@ -48,7 +48,8 @@ def _emails(text: str) -> Iterator[Span]:
 
 def _ips(text: str) -> Iterator[Span]:
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part or "0") <= 255 for part in parts):
             yield m.span()
 
 
@@ -73,7 +74,7 @@ def _phones(text: str) -> Iterator[Span]:
 
 FINDERS: dict[str, Callable[[str], Iterator[Span]]] = {
     "email": _emails, "ip": _ips, "card": _cards, "phone": _phones}
-_HAS_DIGITS = re.compile(r"[0-9][ ().-]?[0-9.]")
+_HAS_DIGITS = re.compile("[0-9]")
 
 
 def plain_spans(text: str) -> dict[str, list[Span]]:

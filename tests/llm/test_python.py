@@ -70,6 +70,8 @@ def test_cuts_are_the_cheapest():
     ("host 10 dot 0 dot 0 dot 1 end", "ip", "10 dot 0 dot 0 dot 1"),
     ("card ４１１１ 1111 1111 1111.", "card", "４１１１ 1111 1111 1111"),
     ("x 4111-1111-1111-1111", "card", "4111-1111-1111-1111"),
+    ("call +1 - 2 - 3 - 4 - 5 - 6 - 7 - 8 now", "phone", "+1 - 2 - 3 - 4 - 5 - 6 - 7 - 8"),
+    ("0" * 5000 + ".0.0.1", "ip", "0" * 5000 + ".0.0.1"),
 ])
 def test_disguised_data_is_found_in_place(text, kind, found):
     assert [text[a:b] for a, b in pii.find_personal_data(text)[kind]] == [found]
