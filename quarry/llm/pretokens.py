@@ -81,7 +81,7 @@ class PieceSplitter:
         return None if _RARE.search(text) else self._full(self._normalise(text))
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in byte-level vocabularies.
 
     Printable bytes stand for themselves; the others take the letters from
@@ -102,7 +102,7 @@ def piece_encoder(definition: str) -> Callable[[str], list[int]]:
     tokenizer, model = tokenizer_from(definition), json.loads(definition)["model"]
     merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
     made = [model["vocab"][a + b] for a, b in merges]
-    letters = _byte_letters()
+    letters = byte_letters()
     if made != sorted(made) or not set(letters) <= set(model["vocab"]):
         return lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids
     special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
