@@ -5,7 +5,10 @@ fingerprints, sorted and Golomb-coded, to the owners of their ranges. An owner
 answers with one bitmap per block that marks what other blocks hold as well.
 Only texts with a marked fingerprint are then shuffled, and grouped by their
 bytes. Copies within a task are merged before that, so a text that fills a
-third of the table costs no more than a row per task.
+third of the table costs no more than a row per task. The tasks that read the
+texts know the marked ones by a bitmap of fixed size. Beyond some ten
+million different texts with copies it lets others pass as well; they cost a
+longer way but end in no wrong group.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ OWNED = 1 << 22
 #: Bits of a fingerprint; texts that share one by chance only cost a comparison.
 BITS = 48
 _DIGEST = 32
+#: Bits of a digest that number its place in the bitmap of suspects, which takes 8 MB.
+SLOT_BITS = 26
 
 EXACT_COPIES_SQL = """
 SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
@@ -131,6 +136,23 @@ def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def _slot(digest: Column) -> Column:
+    first = F.conv(F.substring(F.hex(digest), 1, 8), 16, 10).cast("long")
+    return F.shiftright(first, 32 - SLOT_BITS)
+
+
+def _likely(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose digest is in ``suspects``, and few others."""
+    slot = _slot(F.col("digest"))
+    bitmaps = (suspects.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bitmap")))
+    place = F.bitmap_bit_position(slot)
+    byte = F.substring("bitmap", (F.floor(place / 8) + 1).cast("int"), F.lit(1))
+    bit = F.getbit(F.conv(F.hex(byte), 16, 10).cast("long"), (place % 8).cast("int"))
+    return (texts.withColumn("bucket", F.bitmap_bucket_number(slot))
+            .join(F.broadcast(bitmaps), "bucket").where(bit == 1).select(texts.columns))
+
+
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id column of every row, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
 
@@ -156,8 +178,8 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     largest = (rows.where("suspect").groupBy("digest")
                .agg(F.max(F.struct("id", "row")).alias("largest")))
     suspects = stored(spark, largest, "suspects")
-    equal = (picked.select("text", _digest(F.col("text")).alias("digest"))
-             .join(suspects.select("digest"), "digest", "left_semi")
+    equal = (_likely(picked.select("text", _digest(F.col("text")).alias("digest")), suspects)
+             .join(suspects.select("digest"), "digest")
              .groupBy("text").agg(F.count(F.lit(1)).alias("group_size"))
              .select(_digest(F.col("text")).alias("digest"), "group_size"))
     groups = stored(spark, suspects.join(equal, "digest"), "equal-texts")
