@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.rows import column
+from quarry.llm.rows import column, map_batches
 from quarry.llm.shingles import mix, shingle_hashes
 from quarry.sources.tables import read_table
 
@@ -153,7 +153,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text",
                 clean = [not index.value.matches(h, containment)
                          for h in shingle_hashes(batch.column(place))]
                 yield batch.filter(pa.array(clean, pa.bool_()))
-        docs = docs.mapInArrow(keep, docs.schema)
+        docs = map_batches(docs, keep, docs.schema)
     return docs
 
 

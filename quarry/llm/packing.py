@@ -17,6 +17,7 @@ import os
 from array import array
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.llm.pretokens import PieceSplitter, Remembered, piece_encoder, tokenizer_from
-from quarry.llm.rows import column
+from quarry.llm.rows import column, map_batches
 from quarry.sources.tables import read_table
 
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+"
@@ -109,6 +110,12 @@ class _Encoder:
         return np.frombuffer(data + END_OF_DOCUMENT.to_bytes(4, "little"), "<u4")
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str) -> _Encoder:
+    """One encoder for all tasks of a worker, with what it remembers."""
+    return _Encoder(definition)
+
+
 def _last_windows(first: int, last: int) -> list[int]:
     """Ends that cut the rest of a task's tokens into powers of two, which need no padding."""
     ends, rest = [], last - first
@@ -121,7 +128,7 @@ def _last_windows(first: int, last: int) -> list[int]:
 
 def _pack(batches: Iterator[pa.RecordBatch], definition: str, window: int
           ) -> Iterator[pa.RecordBatch]:
-    encoder = _Encoder(definition)
+    encoder = _worker_encoder(definition)
     sequence = TaskContext.get().partitionId() << 40
     docs: list[tuple] = []  # id, tokens, how many of them are packed already
     held, id_type = 0, pa.int64()
@@ -186,7 +193,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         definition = spark.sparkContext.broadcast(file.read())
     picked = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
     out = T.StructType([picked.schema["id"], *OUTPUT.fields[1:]])
-    packed = picked.mapInArrow(lambda batches: _pack(batches, definition.value, window), out)
+    packed = map_batches(picked, lambda batches: _pack(batches, definition.value, window), out)
     return packed.withColumnRenamed("id", id_col)
 
 

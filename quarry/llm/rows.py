@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.session import scratch_path
 
@@ -42,3 +46,16 @@ def stored(spark: SparkSession, frame: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def map_batches(frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: str | T.StructType) -> DataFrame:
+    """``mapInArrow``, after which each worker gives back the memory that Arrow would keep.
+
+    Workers serve one stage after another, so what they keep adds up.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return frame.mapInArrow(run, schema)

@@ -23,11 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.rows import column, stored
+from quarry.llm.rows import column, map_batches, stored
 from quarry.llm.shingles import mix, shingle_hashes
 from quarry.operators.pairs import pairs_within_groups
 from quarry.sources.tables import read_table
@@ -78,13 +78,18 @@ def _set_key(shingles: np.ndarray) -> int:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size, key and signatures of every set; a task signs equal sets only once."""
+    known: set[int] = set()
     for batch in batches:
         sets = [np.unique(h) for h in shingle_hashes(batch.column(1))]
-        signed = [signatures(s).view(np.int64) for s in sets]
+        keys, signed = [_set_key(s) if len(s) else None for s in sets], []
+        for key, own in zip(keys, sets):
+            signed.append(signatures(own if key not in known else own[:0]).view(np.int64))
+            known.add(key)
         offsets = np.cumsum([0, *map(len, signed)]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(2), pa.array([len(s) for s in sets], pa.int64()),
-             pa.array([_set_key(s) if len(s) else None for s in sets], pa.int64()),
+             pa.array(keys, pa.int64()),
              pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int64), *signed]))],
             names=["id", "text_key", "n_shingles", "set_key", "signatures"])
 
@@ -135,11 +140,10 @@ def _exact_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _candidates(described: DataFrame) -> DataFrame:
     """Rows (signature, class) of every signature that several classes share."""
     signed = described.select(F.explode("signatures").alias("signature"), "set_key")
-    shared = (signed.groupBy("signature")
-              .agg(F.min("set_key").alias("least"), F.max("set_key").alias("most"))
-              .where(F.col("least") < F.col("most")).select("signature"))
-    shared = stored(described.sparkSession, shared, "shared-signatures")
-    return signed.join(shared, "signature").distinct()
+    group = Window.partitionBy("signature")
+    return (signed.withColumn("least", F.min("set_key").over(group))
+            .withColumn("most", F.max("set_key").over(group))
+            .where(F.col("least") < F.col("most")).select("signature", "set_key").distinct())
 
 
 def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -154,8 +158,8 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     picked = docs.select(column(id_col).alias("id"), column(text_col).alias("text"),
                          F.xxhash64(column(text_col)).alias("text_key"))
     kind = picked.schema["id"].dataType.simpleString()
-    described = stored(spark, picked.mapInArrow(
-        _describe,
+    described = stored(spark, map_batches(
+        picked, _describe,
         f"id {kind}, text_key long, n_shingles long, set_key long, signatures array<long>"),
         "shingle-sets")
     classes = (described.where(F.col("set_key").isNotNull())
@@ -232,12 +236,14 @@ def _open_pairs(members: DataFrame, components: DataFrame | None, texts: DataFra
 
     Sets of similarity 3/4 differ in at most a seventh of their sizes' sum.
     """
-    members = stored(texts.sparkSession, _unconnected(members, components), "last-groups")
-    outlines = (texts.join(members.select("set_key").distinct(), "set_key", "left_semi")
+    # A class has a bounded number of signatures, so its groups fit into one row.
+    classes = stored(texts.sparkSession, _unconnected(members, components).groupBy("set_key", "part")
+                     .agg(F.collect_list(F.struct("signature", "members")).alias("groups")), "last-groups")
+    outlines = (texts.join(classes.select("set_key"), "set_key", "left_semi")
                 .select("set_key", "text")
                 .mapInArrow(_outlines, "set_key long, size long, outline array<long>"))
-    described = members.join(outlines, "set_key").select(
-        "signature", "members", F.struct("set_key", "part", "size", "outline").alias("member"))
+    described = classes.join(outlines, "set_key").select(
+        F.struct("set_key", "part", "size", "outline").alias("member"), F.inline("groups"))
     a, b = F.col("a"), F.col("b")
     apart = sum(F.bit_count(a["outline"][i].bitwiseXOR(b["outline"][i])) for i in range(OUTLINE))
     most = a["size"] + b["size"]

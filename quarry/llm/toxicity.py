@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.rows import column
+from quarry.llm.rows import column, map_batches
 from quarry.llm.shingles import mix
 from quarry.sources.tables import read_table
 
@@ -317,7 +317,7 @@ def score_texts(docs: DataFrame, network: Network | None, text_col: str = "text"
                 [*batch.columns, scores], names=[*batch.schema.names, "score"])
 
     out = T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())])
-    return docs.mapInArrow(score, out)
+    return map_batches(docs, score, out)
 
 
 def held_out(doc_id: Column) -> Column:
