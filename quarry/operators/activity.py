@@ -131,14 +131,10 @@ def known_buyer_shares(log: DataFrame, info: DataFrame, by: str) -> DataFrame:
 def attach_profiles(log: DataFrame, info: DataFrame) -> DataFrame:
     """The flat log: each log row with its user's chosen ``age_range`` and ``gender``.
 
-    The profile side has one row per user.  A user holding a large share of
-    the log is salted, so its rows spread over many join tasks (see
-    ``skew_aware_join``).
+    The profile side has one row per user.  If a user holds a large share of
+    the log, adaptive execution splits their rows over several join tasks.
     """
-    from quarry.operators.joins import skew_aware_join
-
-    profiles = chosen_profile(info, ["user_id"])
-    flat = skew_aware_join(log, profiles, "user_id", how="left")
+    flat = log.join(chosen_profile(info, ["user_id"]), "user_id", "left")
     return flat.select("user_id", "age_range", "gender", "item_id", "cat_id",
                        "seller_id", "brand_id", "time_stamp", "action_type")
 
@@ -249,3 +245,48 @@ def interest_conversion(log: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_interested"),
                  F.count_if(F.col("bought") >= F.col("start")).alias("n_converted"))
             .withColumn("share", F.col("n_converted") / F.col("n_interested")))
+
+
+def seller_buyer_growth(log: DataFrame) -> DataFrame:
+    """Per seller and day with purchases: buyers, first-time buyers, and all buyers so far.
+
+    A buyer is new on the day of their first purchase at the seller. Both
+    counts come from one aggregation over visits; the running total adds up
+    one row per day.
+    """
+    days = (log.where(F.col("action_type") == PURCHASE)
+            .groupBy("seller_id", "user_id", "time_stamp").agg(F.lit(1).alias("visit")))
+    first = (log.where(F.col("action_type") == PURCHASE)
+             .groupBy("seller_id", "user_id").agg(F.min("time_stamp").alias("time_stamp")))
+    events = days.select("seller_id", "time_stamp", "visit", F.lit(0).alias("new")).unionAll(
+        first.select("seller_id", "time_stamp", F.lit(0), F.lit(1)))
+    so_far = Window.partitionBy("seller_id").orderBy("time_stamp")
+    return (events.groupBy("seller_id", "time_stamp")
+            .agg(F.sum("visit").alias("n_buyers"), F.sum("new").alias("n_new"))
+            .withColumn("n_so_far", F.sum("n_new").over(so_far)))
+
+
+def item_recommendations(log: DataFrame, companions: int = 10, k: int = 10) -> DataFrame:
+    """Up to ``k`` items per buyer that they haven't bought, from what others bought too.
+
+    Every item has at most ``companions`` companions: the items with most
+    common buyers. A candidate's score adds up the common buyers over all
+    bought items that it accompanies. Ties go to the lower item.
+    """
+    checkpoint_root(log.sparkSession)
+    bought = (log.where((F.col("action_type") == PURCHASE) & F.col("user_id").isNotNull()
+                        & F.col("item_id").isNotNull())
+              .select("user_id", "item_id").distinct().checkpoint(eager=True))
+    pairs = (pairs_within_groups(bought, ["user_id"], "item_id").groupBy("a", "b")
+             .agg(F.count(F.lit(1)).alias("n")))
+    both = pairs.select(F.inline(F.array(
+        F.struct(F.col("a").alias("item_id"), F.col("b").alias("other"), "n"),
+        F.struct(F.col("b").alias("item_id"), F.col("a").alias("other"), "n"))))
+    closest = Window.partitionBy("item_id").orderBy(F.desc("n"), "other")
+    near = both.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= companions)
+    scores = (bought.join(near, "item_id").groupBy("user_id", F.col("other").alias("item_id"))
+              .agg(F.sum("n").alias("score")))
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
+    return (scores.join(bought, ["user_id", "item_id"], "left_anti")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("user_id", "rank", "item_id", "score"))

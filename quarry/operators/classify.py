@@ -22,6 +22,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.activity import PURCHASE, user_seller_features
+
 FEATURES = ["age_range", "action0", "action1", "action2", "action3",
             "gender0", "gender1", "gender2"]
 KEYS = ["user_id", "seller_id"]
@@ -156,6 +158,29 @@ def compare_by_seed(rows: DataFrame, seeds: Sequence[int] = (10,),
     return spark.createDataFrame(results, "sample_seed int, svm_error double, lr_error double")
 
 
+def purchase_examples(log: DataFrame, day: str, until: str | None = None) -> DataFrame:
+    """Buyers of a seller before ``day``, with features up to then and whether they came back.
+
+    ``label`` is 1 if they bought there again from ``day`` on, but before
+    ``until`` if that is given. Days are ``MMdd`` text. Pairs without a known
+    age are left out.
+    """
+    before = user_seller_features(log.where(F.col("time_stamp") < day)).where(
+        (F.col("action2") > 0) & F.col("age_range").isNotNull())
+    later = (F.col("action_type") == PURCHASE) & (F.col("time_stamp") >= day)
+    if until is not None:
+        later &= F.col("time_stamp") < until
+    back = log.where(later).select(*KEYS).distinct().withColumn("back", F.lit(1))
+    return before.join(back, KEYS, "left").select(
+        *KEYS, F.coalesce("back", F.lit(0)).alias("label"), *FEATURES)
+
+
+def forecast(examples: DataFrame, weights: Sequence[float]) -> DataFrame:
+    """``user_id, seller_id, probability, returned``: the model's forecast beside the label."""
+    return examples.select(*KEYS, (1 / (1 + F.exp(-margin(weights)))).alias("probability"),
+                           F.col("label").alias("returned"))
+
+
 def label_coverage(labels: DataFrame, features: DataFrame) -> DataFrame:
     """One row: labels, distinct pairs, and why labels cannot be used."""
     joined = labels.join(features.select(*KEYS, F.lit(True).alias("_has"), "age_range"),

@@ -178,3 +178,29 @@ def influence(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
                   .select("person", "n_friends", "n_listed_by", score.alias("score"))
                   .checkpoint(eager=True))
     return scores.select("person", "score", "n_listed_by")
+
+
+def friend_circles(edges: DataFrame) -> DataFrame:
+    """``person, n_friends, n_links, share``: how many of a person's friends are friends.
+
+    Every listing counts as mutual. Each friendship points from the person
+    with fewer friends to the one with more. A triangle then starts at one
+    corner only, and nobody points to more people than the square root of twice
+    the number of friendships, so popular people need no large task.
+    """
+    checkpoint_root(edges.sparkSession)
+    mutual = symmetric_edges(edges).checkpoint(eager=True)
+    counts = mutual.groupBy("person").agg(F.count(F.lit(1)).alias("n_friends"))
+    place = F.struct("n_friends", "person")
+    placed = mutual.join(counts.select("person", place.alias("a")), "person").join(
+        counts.select(F.col("person").alias("friend"), place.alias("b")), "friend")
+    arrows = placed.where(F.col("a") < F.col("b")).select("a", "b").checkpoint(eager=True)
+    corners = arrows.join(arrows.select("a", F.col("b").alias("c")), "a").where(F.col("b") < F.col("c"))
+    closing = arrows.select(F.col("a").alias("b"), F.col("b").alias("c"))
+    links = (corners.join(closing, ["b", "c"])
+             .select(F.explode(F.array("a.person", "b.person", "c.person")).alias("person"))
+             .groupBy("person").agg(F.count(F.lit(1)).alias("n_links")))
+    pairs = F.col("n_friends") * (F.col("n_friends") - 1) / 2
+    return (counts.join(links, "person", "left")
+            .select("person", "n_friends", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+            .withColumn("share", F.try_divide("n_links", pairs)))

@@ -10,8 +10,8 @@ join key produces about ``block**2`` pairs and a hot group spreads over
 ``b**2`` tasks.  Groups up to ``block`` members keep ``b = 1``: one key, no
 copies.
 
-Group sizes are counted with a partial aggregation and attached with the
-skew-aware join, so neither step puts a hot group in one task.
+Group sizes are counted with a partial aggregation and joined back; adaptive
+execution splits that join where a group is hot.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import skew_aware_join
-
 DEFAULT_BLOCK = 1024
 
 
@@ -38,7 +36,7 @@ def pairs_within_groups(members: DataFrame, group: list[str], member: str,
         if len(group) != 1:
             raise ValueError("counting group sizes needs a single group column")
         sizes = members.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
-        tagged = skew_aware_join(members, sizes, group[0], how="inner")
+        tagged = members.join(sizes, group[0])
     else:
         tagged = members.withColumn("_size", F.col(size_col))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(block))).cast("int")

@@ -21,12 +21,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import frequent_key_candidates
-
+SKETCH_ITEMS = 8192  # items tracked per frequent-items sketch: error about 0.04% of the rows
+SKETCH_FAN_IN = 256  # task buckets whose sketches are merged before the final merge
 DEFAULT_LG_K = 14  # 16,384 registers: about 0.8% relative standard error
 FAN_IN = 1024  # task buckets merged separately before the final union
 
 
+def frequent_key_candidates(df: DataFrame, key: str,
+                            support: float = 0.001) -> list:
+    """Non-null values of ``key`` that the merged frequent-items sketch finds frequent.
+
+    At most ``1 / support`` values come back, the most frequent first.
+    """
+    keys = df.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull())
+    # Merging zero sketches fails, so an input without keys stops here.
+    if keys.limit(1).count() == 0:
+        return []
+    limit = max(1, int(round(1 / support)))
+    bucket = F.pmod(F.spark_partition_id(), F.lit(SKETCH_FAN_IN)).alias("_bucket")
+    per_bucket = (keys.select("_key", bucket)
+                  .groupBy("_bucket")
+                  .agg(F.expr(f"approx_top_k_accumulate(_key, {SKETCH_ITEMS})").alias("_sk")))
+    merged = per_bucket.agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(_sk), {limit})").alias("_top"))
+    top = merged.first()
+    items = top["_top"] if top is not None and top["_top"] is not None else []
+    return [r["item"] for r in items if r["item"] is not None]
+
+
 def heavy_hitters(values: DataFrame, col: str, report_share: float = 0.005,
                   support: float = 0.001, estimate_col: str = "n_estimate") -> DataFrame:
     """Values of ``col`` holding at least ``report_share`` of the rows, with counts.

@@ -2,8 +2,7 @@
 
 Rules: optionally lower-case; delete punctuation; split at blanks; drop
 tokens equal to a stop-word entry (entries are literal and never cleaned);
-drop tokens under ``min_length`` code points; count.  The stop list is a
-small, fixed table: it is broadcast after its size is checked.  Counting is
+drop tokens under ``min_length`` code points; count.  Counting is
 a partial-then-final aggregation, so a very common word is combined on the
 map side.
 """
@@ -107,3 +106,19 @@ def keywords(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k:
     return (found.join(spread, "word").withColumn("score", score)
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select(id_col, "rank", "word", "n", "df", "score"))
+
+
+def word_index(lines: DataFrame, stop_words: DataFrame | None, min_length: int = 3) -> DataFrame:
+    """``word, source, n, lines``: occurrences in each file, and the numbers of its lines.
+
+    Text is lower-cased. Occurrences are counted per line first, so a common
+    word is combined before it is shuffled.
+    """
+    found = (lines.select("source", "line_no", F.explode(token_array(F.col("line"), True)).alias("word"))
+             .where(F.length("word") >= min_length)
+             .groupBy("word", "source", "line_no").agg(F.count(F.lit(1)).alias("n")))
+    stop = _stop_list(stop_words)
+    if stop is not None:
+        found = found.join(stop, "word", "left_anti")
+    return (found.groupBy("word", "source")
+            .agg(F.sum("n").alias("n"), F.sort_array(F.collect_list("line_no")).alias("lines")))

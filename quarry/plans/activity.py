@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from quarry.operators import activity as act
 from quarry.sources.activity import (accepted_activity, classify_lines, read_lines,
                                      rejected_activity)
-from quarry.sources.sinks import (read_csv_with_header, write_csv_rows, write_csv_with_header,
-                                  write_key_counts)
+from quarry.session import scratch_path
+from quarry.sources.profiles import load_profiles
+from quarry.sources.sinks import (read_csv_with_header, read_numbered_lines, write_csv_rows,
+                                  write_csv_with_header, write_key_counts)
 from quarry.sources.tables import read_table
 
 
@@ -143,6 +145,41 @@ def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.bought_together(read_table(spark, data_dir, "user_log"), 100)
 
 
+def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten items per buyer that buyers of the same items bought too."""
+    return act.item_recommendations(read_table(spark, data_dir, "user_log"))
+
+
+def seller_buyer_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people have bought at each seller, day by day, each counted once."""
+    return act.seller_buyer_growth(read_table(spark, data_dir, "user_log"))
+
+
+def profile_reader(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed buyer profiles from CSV lines, with the bad lines beside them."""
+    return load_profiles(spark, read_table(spark, data_dir, "profile_lines"),
+                         scratch_path(spark, "profiles"))
+
+
+def seller_ranking_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seller ranking as read back from its CSV file."""
+    path = scratch_path(spark, "seller-ranking")
+    ranked = popular_sellers(spark, data_dir)
+    write_csv_with_header(ranked.select(F.col("seller_id").alias("0"), F.col("n").alias("1")), path,
+                          order=[F.col("1").desc(), F.col("0")], single_file=True)
+    fields = F.split("line", ",")
+    return (read_numbered_lines(spark, path).where(F.col("position") > 1)
+            .select((F.col("position") - 1).alias("rank"), fields[0].cast("bigint").alias("seller_id"),
+                    fields[1].cast("bigint").alias("n")))
+
+
+def item_ranking_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the item ranking's text file, in order."""
+    path = scratch_path(spark, "item-ranking")
+    write_key_counts(popular_items(spark, data_dir), "item_id", path)
+    return read_numbered_lines(spark, path)
+
+
 def interest_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interested shoppers per seller, and how many of them went on to buy there."""
     return act.interest_conversion(read_table(spark, data_dir, "user_log"))
@@ -231,6 +268,37 @@ def known_buyer_report_job(spark: SparkSession, log_path: str, info_path: str,
     return report
 
 
+_KNOWN_BUYERS_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION known_buyers(report STRING)
+RETURNS TABLE (report STRING, code INT, n BIGINT, share DOUBLE)
+RETURN
+  WITH combinations AS (
+    SELECT DISTINCT p.user_id, p.gender, p.age_range
+    FROM buyer_profiles p LEFT SEMI JOIN buyer_log l
+      ON l.user_id = p.user_id AND l.action_type = 2
+    WHERE p.gender <> 2 AND p.age_range <> 0),
+  counts AS (
+    SELECT CASE known_buyers.report WHEN 'gender' THEN gender WHEN 'age' THEN age_range END AS code,
+           count(*) AS n
+    FROM combinations GROUP BY 1)
+  SELECT known_buyers.report, code, n, n / sum(n) OVER () FROM counts WHERE code IS NOT NULL
+"""
+
+
+def register_buyer_reports(spark: SparkSession, log_path: str, profile_lines: DataFrame,
+                           out_path: str) -> None:
+    """Make ``known_buyers('gender')`` and ``known_buyers('age')`` callable from SQL.
+
+    ``log_path`` holds CSV files with a header. Profiles come from the lines
+    of CSV files; good ones and bad lines are written to ``out_path``. Both
+    inputs are registered as the views ``buyer_log`` and ``buyer_profiles``.
+    """
+    read_csv_with_header(spark, log_path, LOG_TYPES).createOrReplaceTempView("buyer_log")
+    profiles = load_profiles(spark, profile_lines, out_path).where(F.col("bad_line").isNull())
+    profiles.createOrReplaceTempView("buyer_profiles")
+    spark.sql(_KNOWN_BUYERS_FUNCTION)
+
+
 def ranking_csv_job(spark: SparkSession, lines_path: str, out_path: str,
                     key: str = "item_id", k: int = 100) -> None:
     """Rank items (or sellers, ``key="seller_id"``) from raw lines into a CSV with a header.
@@ -433,3 +501,65 @@ SELECT s.seller_id, count(*) AS n_interested, count(c.user_id) AS n_converted,
 FROM s LEFT JOIN c ON c.seller_id = s.seller_id AND c.user_id = s.user_id
 GROUP BY s.seller_id
 """
+
+SELLER_BUYER_GROWTH_SQL = """
+WITH p AS (SELECT DISTINCT seller_id, user_id, time_stamp FROM user_log WHERE action_type = 2),
+d AS (SELECT *, time_stamp = min(time_stamp) OVER (PARTITION BY seller_id, user_id) AS new FROM p),
+c AS (SELECT seller_id, time_stamp, count(*) AS n_buyers, count(*) FILTER (WHERE new) AS n_new
+      FROM d GROUP BY seller_id, time_stamp)
+SELECT *, CAST(sum(n_new) OVER (PARTITION BY seller_id ORDER BY time_stamp) AS BIGINT) AS n_so_far
+FROM c
+"""
+
+ITEM_RECOMMENDATIONS_SQL = """
+WITH b AS (SELECT DISTINCT user_id, item_id FROM user_log
+           WHERE action_type = 2 AND user_id IS NOT NULL AND item_id IS NOT NULL),
+pairs AS (SELECT x.item_id, y.item_id AS other, count(*) AS n FROM b x
+          JOIN b y ON x.user_id = y.user_id AND x.item_id <> y.item_id GROUP BY ALL),
+near AS (SELECT * FROM pairs
+         QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY n DESC, other) <= 10),
+scores AS (SELECT b.user_id, near.other AS item_id, CAST(sum(n) AS BIGINT) AS score
+           FROM b JOIN near USING (item_id) GROUP BY ALL)
+SELECT user_id, CAST(row_number() OVER best AS INTEGER) AS rank, item_id, score
+FROM scores ANTI JOIN b USING (user_id, item_id)
+WINDOW best AS (PARTITION BY user_id ORDER BY score DESC, item_id)
+QUALIFY rank <= 10
+"""
+
+PROFILE_READER_SQL = """
+WITH f AS (SELECT *, string_split(line, ',') AS p FROM profile_lines),
+h AS (SELECT source, p AS header FROM f
+      WHERE line_no = 1 AND list_sort(p) = ['age_range', 'gender', 'user_id']),
+v AS (
+  SELECT source, line_no, line, len(p) = 3 AND header IS NOT NULL AS whole,
+    p[list_position(header, 'user_id')] AS u, p[list_position(header, 'age_range')] AS a,
+    p[list_position(header, 'gender')] AS g
+  FROM f LEFT JOIN h USING (source) WHERE header IS NULL OR line_no <> 1),
+t AS (
+  SELECT source, line_no, line, whole, a IN ('', '""') AS no_a, g IN ('', '""') AS no_g,
+    CASE WHEN regexp_full_match(u, '[0-9]+') THEN TRY_CAST(u AS BIGINT) END AS user_id,
+    CASE WHEN regexp_full_match(a, '[0-9]+') THEN TRY_CAST(a AS INTEGER) END AS age_range,
+    CASE WHEN regexp_full_match(g, '[0-9]+') THEN TRY_CAST(g AS INTEGER) END AS gender FROM v),
+r AS (SELECT *, coalesce(whole AND user_id IS NOT NULL AND (age_range IS NOT NULL OR no_a)
+                         AND (gender IS NOT NULL OR no_g), FALSE) AS good FROM t)
+SELECT source, line_no, CASE WHEN good THEN user_id END AS user_id,
+  CASE WHEN good THEN age_range END AS age_range, CASE WHEN good THEN gender END AS gender,
+  CASE WHEN NOT good THEN line END AS bad_line
+FROM r
+"""
+
+BUYER_REPORT_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT user_id, gender, age_range FROM ({PROFILE_READER_SQL})
+  WHERE bad_line IS NULL AND gender <> 2 AND age_range <> 0
+    AND user_id IN (SELECT user_id FROM user_log WHERE action_type = 2))
+SELECT 'gender' AS report, gender AS code, count(*) AS n, count(*) / (SELECT count(*) FROM c) AS share
+FROM c GROUP BY gender
+UNION ALL
+SELECT 'age', age_range, count(*), count(*) / (SELECT count(*) FROM c) FROM c GROUP BY age_range
+"""
+
+SELLER_RANKING_CSV_SQL = POPULAR_SELLERS_SQL
+ITEM_RANKING_LINES_SQL = f"""
+SELECT rank AS position, concat(item_id, chr(9), n) AS line FROM ({POPULAR_ITEMS_SQL})
+"""

@@ -16,8 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import cells as ops
+from quarry.session import scratch_path
+from quarry.sources.sorted_files import read_range, write_sorted
 from quarry.sources.tables import read_table
 
+#: Row keys that the range scan reads: from the first up to, but without, the second.
+SCANNED_KEYS = ("0000000020", "0000000120")
 FAMILIES_PROPERTY = "quarry.families"
 
 
@@ -64,6 +68,13 @@ def cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.history(*_inputs(spark, data_dir))
 
 
+def cell_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current cells of a range of students, looked up in the saved table."""
+    path = scratch_path(spark, "sorted-cells")
+    write_sorted(_latest(spark, data_dir), path, "row_key", "family", "qualifier")
+    return read_range(spark, path, "row_key", *SCANNED_KEYS)
+
+
 # --- the stored table -----------------------------------------------------
 
 def _quote(text: str) -> str:
@@ -219,3 +230,7 @@ SELECT row_key, family, qualifier, version AS valid_from,
        value
 FROM v
 """
+
+CELL_RANGE_SCAN_SQL = _LATEST_SQL + f"""
+SELECT * FROM latest WHERE row_key >= '{SCANNED_KEYS[0]}' AND row_key < '{SCANNED_KEYS[1]}'
+"""

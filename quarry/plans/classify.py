@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import activity as act
 from quarry.operators import classify as clf
+from quarry.operators.descent import steps_frame, svm_steps
 from quarry.plans.activity import ACCEPTED_ACTIVITY_SQL, activity_rows
 from quarry.sources.activity import accepted_activity, read_lines
 from quarry.sources.sinks import read_csv_rows, write_csv_rows, write_csv_with_header
@@ -19,6 +20,8 @@ from quarry.sources.tables import read_table
 FRACTION = 0.7
 SEED = 10
 SEEDS = (10,)
+#: Days between which returning buyers are learnt from; the forecast starts at the second.
+FORECAST_TRAINING = ("0901", "1001")
 # A fixed weight vector for scoring: age_range, action0..action3, gender0..gender2.
 EXAMPLE_WEIGHTS = (0.1, -0.02, 0.3, 0.5, 0.2, -0.4, -0.3, -0.5)
 
@@ -120,6 +123,23 @@ def classifier_report_job(spark: SparkSession, lines_path: str, labels_path: str
     return models
 
 
+def svm_gradient_descent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights and objective of a support vector machine after each of ten descent steps."""
+    return steps_frame(spark, svm_steps(_training(spark, data_dir), clf.FEATURES))
+
+
+def repeat_buyer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast from September's returning buyers who comes back in the weeks after."""
+    flat = act.attach_profiles(read_table(spark, data_dir, "user_log"),
+                               read_table(spark, data_dir, "user_info"))
+    learnt = clf.purchase_examples(flat, *FORECAST_TRAINING).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        weights = clf.fit_logistic(learnt)
+    finally:
+        learnt.unpersist()
+    return clf.forecast(clf.purchase_examples(flat, FORECAST_TRAINING[1]), weights)
+
+
 def features_job(spark: SparkSession, lines_path: str, output_path: str) -> None:
     """Write user-seller features from raw activity lines as headerless CSV."""
     feats = act.user_seller_features(accepted_activity(read_lines(spark, lines_path)))

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from quarry.functions.vectors import euclidean
 from quarry.operators import clustering as km
+from quarry.operators.topics import describe_clusters
 from quarry.sources import points as pts
 from quarry.session import checkpoint_root, scratch_path
-from quarry.sources.sinks import read_centres, write_centre_iteration, write_labelled_points
+from quarry.sources.sinks import (read_centres, write_centre_iteration, write_centres,
+                                  write_labelled_points)
 from quarry.sources.tables import read_table
 from quarry.streaming.common import path_exists
 
@@ -196,6 +198,9 @@ def kmeans_job(spark: SparkSession, points_path: str, centres_path: str | None,
     history = load_history(spark, centres_dir)
     done = km.fit(points, starting, steps, history=history,
                   on_iteration=_save_iteration(spark, centres_dir))
+    if history and len(history) > len(done):
+        # An earlier run went further; its later iterations are not part of this one.
+        write_centres(km.history_frame(spark, done), centres_dir)
     label_centres = done[-2] if label_with_previous and len(done) > 1 else done[-1]
     labelled = km.assign(points, label_centres)
     write_labelled_points(labelled, os.path.join(output_path, "labelled"))
@@ -231,6 +236,35 @@ def kmeans_text_job(spark: SparkSession, points_path: str, centres_path: str, st
     return done
 
 
+def embedding_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topics among the embeddings: size, mean direction and most typical vector of each."""
+    table = read_table(spark, data_dir, "embeddings")
+    return topics_job(spark, table, "vec_id", "embedding", scratch_path(spark, "topics"))
+
+
+def topics_job(spark: SparkSession, table: DataFrame, id_col: str, vector_col: str, out_path: str,
+               k: int = K, steps: int = STEPS, size: int = 64) -> DataFrame:
+    """Cluster vectors by k-means, save each with its ``cluster_id``, and describe the clusters.
+
+    Vectors of another ``size``, or with an element that is null or not
+    finite, are left out. The ``k`` vectors with the lowest ids are the first
+    centres; fewer usable vectors are an error.
+    """
+    coords = F.col(vector_col).cast("array<double>")
+    finite = F.forall(coords, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    points = table.select(F.col(id_col).alias("point_id"), coords.alias("coords")).where(
+        (F.size(vector_col) == size) & finite)
+    first = points.orderBy("point_id").limit(k).collect()
+    if len(first) < k:
+        raise ValueError(f"only {len(first)} usable vectors for k = {k}")
+    starting = [km.Centre(i, 0, tuple(r["coords"])) for i, r in enumerate(first, 1)]
+    final = km.fit(points, starting, steps)[-1]
+    km.assign(points, final).drop("distance").write.parquet(out_path)
+    ids = spark.createDataFrame([(c.cluster_id,) for c in final], "cluster_id int")
+    return ids.join(describe_clusters(spark.read.parquet(out_path)), "cluster_id", "left").select(
+        "cluster_id", F.coalesce("n_vectors", F.lit(0)).alias("n_vectors"), "direction", "typical_id")
+
+
 def load_history(spark: SparkSession, centres_dir: str) -> list[list[km.Centre]] | None:
     """Saved iterations under ``centres_dir``, or None when nothing is saved yet."""
     if not path_exists(spark, centres_dir):

@@ -38,6 +38,11 @@ def friend_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return _edges(spark, data_dir)
 
 
+def friend_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each person's friends are friends with each other."""
+    return graph.friend_circles(_edges(spark, data_dir))
+
+
 def friend_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's merged, sorted friend list."""
     return graph.adjacency(_edges(spark, data_dir))
@@ -214,3 +219,13 @@ SELECT person, rank, candidate, n_common FROM (
     PARTITION BY person ORDER BY n_common DESC, candidate) AS INTEGER) AS rank
   FROM fresh) WHERE rank <= 10
 """
+
+FRIEND_CIRCLES_SQL = _SYMMETRIC_EDGES_SQL + """,
+f AS (SELECT person, count(*) AS n_friends FROM e GROUP BY person),
+t AS (SELECT x.person, count(*) AS n_links FROM e x
+      JOIN e y ON x.person = y.person AND x.friend < y.friend
+      JOIN e z ON z.person = x.friend AND z.friend = y.friend GROUP BY x.person)
+SELECT person, n_friends, coalesce(n_links, 0) AS n_links,
+       CASE WHEN n_friends > 1 THEN coalesce(n_links, 0) / (n_friends * (n_friends - 1) / 2) END AS share
+FROM f LEFT JOIN t USING (person)
+"""

@@ -11,6 +11,7 @@ from quarry.operators import text
 from quarry.operators.ranking import top_k
 from quarry.session import scratch_path
 from quarry.sources.sinks import write_ranked_words
+from quarry.sources.sorted_files import read_all, write_sorted
 from quarry.sources.tables import read_table
 
 
@@ -92,6 +93,13 @@ def top_words_job(spark: SparkSession, input_path: str, output_path: str,
     return {**read_obs.get, **kept_obs.get}
 
 
+def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each word, the files and lines in which it stands, read from the saved index."""
+    path = scratch_path(spark, "word-index")
+    write_sorted(text.word_index(*_inputs(spark, data_dir)), path, "word", "source")
+    return read_all(spark, path)
+
+
 # --- reference SQL ----------------------------------------------------------
 
 def _kept_sql(fold_case: bool) -> str:
@@ -133,3 +141,13 @@ SELECT (SELECT count(*) FROM per_line) AS n_lines,
 TOP_WORDS_LINES_SQL = f"""
 SELECT concat(rank, chr(9), word, ',', n) AS line FROM ({TOP_WORDS_SQL})
 """
+
+WORD_INDEX_SQL = r"""
+WITH t AS (
+  SELECT source, line_no, unnest(string_split_regex(
+           regexp_replace(lower(line), '[\pP[:punct:]]', '', 'g'), '[ \t\n\r\f]+')) AS word
+  FROM text_lines)
+SELECT word, source, count(*) AS n, list_sort(list(DISTINCT line_no)) AS lines
+FROM t WHERE length(word) >= 3 AND word NOT IN (SELECT word FROM stop_words)
+GROUP BY word, source
+"""

@@ -53,6 +53,14 @@ def write_key_counts(ranked: DataFrame, key: str, path: str,
     _write_lines(lines, path, [F.col(count_col).desc(), F.col(key)], single_file=True)
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``position, line`` of a small text file, numbered from 1 in file order."""
+    whole = spark.read.text(path, wholetext=True)
+    lines = whole.select(F.posexplode(F.split("value", "\n")).alias("before", "line"))
+    return (lines.where(F.col("line") != "")
+            .select((F.col("before") + 1).alias("position"), "line"))
+
+
 def write_pair_lists(pairs: DataFrame, path: str) -> None:
     """``[a,b]<TAB>[x,y]`` lines ordered by a then b, across sorted part files."""
     value = F.format_string(
@@ -129,13 +137,21 @@ def write_centres(history: DataFrame, path: str) -> None:
 
 
 def write_centre_iteration(centres: DataFrame, path: str, iteration: int) -> None:
-    """Write one iteration's centres into ``<path>/iteration=<i>``, leaving the others."""
+    """Write one iteration's centres into ``<path>/iteration=<i>``.
+
+    Iteration 0 starts a run and replaces whatever an earlier run left in
+    ``path``; later iterations leave the others alone.
+    """
     value = F.concat_ws(",", F.col("cluster_id").cast("string"),
                         F.col("n_points").cast("string"),
                         F.array_join(F.transform("center", lambda x: x.cast("string")), ","))
-    (centres.select("cluster_id", value.alias("value"))
-     .repartition(1).sortWithinPartitions("cluster_id").select("value")
-     .write.mode("overwrite").text(f"{path.rstrip('/')}/iteration={iteration}"))
+    lines = (centres.select("cluster_id", value.alias("value"))
+             .repartition(1).sortWithinPartitions("cluster_id").select("value"))
+    if iteration == 0:
+        (lines.withColumn("iteration", F.lit(0)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("iteration").text(path))
+    else:
+        lines.write.mode("overwrite").text(f"{path.rstrip('/')}/iteration={iteration}")
 
 
 def read_centres(spark: SparkSession, path: str) -> DataFrame:

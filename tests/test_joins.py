@@ -1,4 +1,4 @@
-"""The salted skew-aware join against a plain join, with hot, missing and null keys."""
+"""Joins with a hot key, and the sketch that finds frequent values."""
 
 from __future__ import annotations
 
@@ -7,60 +7,48 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.activity import chosen_profile
-from quarry.operators.joins import frequent_key_candidates, hot_key_counts, skew_aware_join
+from quarry.operators.activity import attach_profiles, chosen_profile
+from quarry.operators.sketches import frequent_key_candidates
 from tests.helpers import assert_same_rows, spark_rows
 
+SMALL_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "40000",
+}
 
-@pytest.fixture(scope="module")
-def skewed(spark):
-    # Key 7 holds half the rows; key 99 has no dimension row; some keys are null.
-    rows = ([(7, i) for i in range(600)] + [(k % 40, 1000 + k) for k in range(500)]
-            + [(None, 5000 + i) for i in range(30)] + [(99, 6000), (7, 0), (7, 0)])
-    big = spark.createDataFrame(rows, "k bigint, v bigint")
-    dim = spark.createDataFrame([(k, f"d{k}") for k in range(40)], "k bigint, label string")
-    return big, dim
 
+@pytest.fixture
+def small_partitions(spark):
+    before = {key: spark.conf.get(key) for key in SMALL_PARTITIONS}
+    for key, value in SMALL_PARTITIONS.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
 
-def test_hot_key_counts_are_exact(skewed):
-    big, _ = skewed
-    counts = hot_key_counts(big, "k", support=0.1)
-    assert counts == {7: 600 + 2 + 13}
 
+def test_a_hot_user_is_split_over_tasks(spark, small_partitions):
+    # User 7 holds a third of the log.
+    user = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("user_id")
+    columns = ("item_id", "cat_id", "seller_id", "brand_id", "time_stamp", "action_type")
+    log = spark.range(0, 200_000, 1, 8).select(user, *[F.col("id").alias(c) for c in columns])
+    info = spark.range(5000).select(F.col("id").alias("user_id"), F.lit(1).alias("age_range"),
+                                    F.lit(0).alias("gender"))
+    flat = attach_profiles(log, info)
+    assert len(flat.collect()) == 200_000
+    assert "SortMergeJoin(skew=true)" in flat._jdf.queryExecution().executedPlan().toString()
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_plain_join(skewed, how):
-    big, dim = skewed
-    salted = skew_aware_join(big, dim, "k", how=how, support=0.1, rows_per_task=50)
-    plain = big.join(dim, "k", how)
-    assert salted.columns == plain.columns
-    assert_same_rows(spark_rows(salted), spark_rows(plain))
 
-
-def test_salted_join_spreads_the_hot_key(skewed):
-    big, dim = skewed
-    salted = skew_aware_join(big, dim, "k", support=0.1, rows_per_task=50)
-    plan = salted._jdf.queryExecution().optimizedPlan().toString()
-    assert "_salt" in plan
-    spread = (big.where(F.col("k") == 7)
-              .select(F.pmod(F.xxhash64("k", "v"), F.lit(13)).alias("s"))
-              .distinct().count())
-    assert spread > 1
-
-
-def test_no_hot_key_is_a_plain_join(skewed):
-    big, dim = skewed
-    out = skew_aware_join(big, dim, "k", support=0.1)
-    plan = out._jdf.queryExecution().optimizedPlan().toString()
-    assert "_salt" not in plan
-    assert_same_rows(spark_rows(out), spark_rows(big.join(dim, "k")))
-
-
-def test_salted_join_with_a_map_column(spark, skewed):
-    big, dim = skewed
-    tagged = big.withColumn("m", F.create_map(F.lit("v"), F.col("v")))
-    salted = skew_aware_join(tagged, dim, "k", how="left", support=0.1, rows_per_task=50)
-    assert_same_rows(spark_rows(salted.drop("m")), spark_rows(big.join(dim, "k", "left")))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_every_log_row_gets_its_profile(spark, data_root, folder):
+    log, info = (spark.read.parquet(os.path.join(data_root, folder, f"{t}.parquet"))
+                 for t in ("user_log", "user_info"))
+    chosen = {r.user_id: (r.age_range, r.gender) for r in chosen_profile(info, ["user_id"]).collect()}
+    expected = [(r.user_id, *chosen.get(r.user_id, (None, None)), r.item_id) for r in log.collect()]
+    got = attach_profiles(log, info).select("user_id", "age_range", "gender", "item_id")
+    assert_same_rows(spark_rows(got), expected)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -72,28 +60,11 @@ def test_sketch_finds_every_frequent_user(spark, data_root, folder):
     found = set(frequent_key_candidates(log, "user_id", 0.001))
     assert exact <= found
     assert len(found) <= 1000
-    assert hot_key_counts(log, "user_id", 0.001) == {
-        r.user_id: r["count"] for r in log.groupBy("user_id").count()
-        .where(F.col("count") >= 0.001 * total).collect()}
-
-
-def test_salted_profile_join_on_the_log(spark, sf001):
-    log = spark.read.parquet(os.path.join(sf001, "user_log.parquet"))
-    info = spark.read.parquet(os.path.join(sf001, "user_info.parquet"))
-    profiles = chosen_profile(info, ["user_id"])
-    salted = skew_aware_join(log, profiles, "user_id", how="left", rows_per_task=20)
-    plan = salted._jdf.queryExecution().optimizedPlan().toString()
-    assert "_salt" in plan
-    assert_same_rows(spark_rows(salted), spark_rows(log.join(profiles, "user_id", "left")))
 
 
 def test_inputs_without_keys(spark):
-    dim = spark.createDataFrame([(1, "a")], "k bigint, label string")
     empty = spark.createDataFrame([], "k bigint, v bigint")
     # Made-up rows whose keys are all missing.
     nulls = spark.createDataFrame([(None, 1), (None, 2)], "k bigint, v bigint")
-    for big in (empty, nulls):
-        assert frequent_key_candidates(big, "k") == []
-        assert hot_key_counts(big, "k") == {}
-        assert_same_rows(spark_rows(skew_aware_join(big, dim, "k", how="left")),
-                         spark_rows(big.join(dim, "k", "left")))
+    for rows in (empty, nulls):
+        assert frequent_key_candidates(rows, "k") == []

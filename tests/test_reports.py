@@ -14,7 +14,7 @@ from quarry.functions import vectors
 from quarry.operators import clustering as km
 from quarry.operators import graph as graph_ops
 from quarry.operators import text as text_ops
-from quarry.plans import activity, cells, classify, clustering, text
+from quarry.plans import activity, cells, classify, clustering, graph, text
 from quarry.sources import points as pts
 from quarry.sources.sinks import read_centres, write_csv_rows
 from quarry.sources.tables import read_table
@@ -27,6 +27,14 @@ from tests.helpers import assert_matches_sql, assert_same_rows, duck, spark_rows
     (cells.cell_history, cells.CELL_HISTORY_SQL),
     (text.top_words_lines, text.TOP_WORDS_LINES_SQL),
     (clustering.kmeans_centre_files, clustering.KMEANS_HISTORY_SQL),
+    (activity.profile_reader, activity.PROFILE_READER_SQL),
+    (activity.seller_ranking_csv, activity.SELLER_RANKING_CSV_SQL),
+    (activity.item_ranking_lines, activity.ITEM_RANKING_LINES_SQL),
+    (activity.seller_buyer_growth, activity.SELLER_BUYER_GROWTH_SQL),
+    (activity.item_recommendations, activity.ITEM_RECOMMENDATIONS_SQL),
+    (graph.friend_circles, graph.FRIEND_CIRCLES_SQL),
+    (text.word_index, text.WORD_INDEX_SQL),
+    (cells.cell_range_scan, cells.CELL_RANGE_SCAN_SQL),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_matches_reference_sql(spark, sf0001, query, sql):
     assert_matches_sql(query(spark, sf0001), duck(sf0001), sql)
@@ -154,3 +162,38 @@ def test_vector_arithmetic(spark):
     a, b = F.array(F.lit(1.0), F.lit(-2.0)), F.array(F.lit(3.0), F.lit(5.0))
     row = spark.range(1).select(vectors.add(a, b), vectors.scale(a, 3.0), vectors.divide(b, 2.0)).first()
     assert list(row) == [[4.0, 3.0], [3.0, -6.0], [1.5, 2.5]]
+
+
+def test_forecast_uses_no_later_day(spark, sf001):
+    log, info = (read_table(spark, sf001, t) for t in ("user_log", "user_info"))
+    flat = activity.act.attach_profiles(log, info)
+    examples = classify.clf.purchase_examples(flat, "1001")
+    early = classify.clf.purchase_examples(flat.where("time_stamp < '1001'"), "1001")
+    assert_same_rows(spark_rows(examples.drop("label")), spark_rows(early.drop("label")))
+    assert early.where("label = 1").isEmpty() and not examples.where("label = 1").isEmpty()
+
+    learnt = classify.clf.purchase_examples(flat, "0901", "1001")
+    weights = classify.clf.fit_logistic(learnt)
+    margins = learnt.select("label", classify.clf.margin(weights).alias("m")).collect()
+    loss = sum(math.log1p(math.exp(-r.m if r.label else r.m)) for r in margins) / len(margins)
+    assert loss < math.log(2)
+    forecast = classify.repeat_buyer_forecast(spark, sf001)
+    expected = classify.clf.forecast(examples, weights)
+    assert_same_rows(spark_rows(forecast), spark_rows(expected))
+
+
+def test_shorter_kmeans_run_shows_only_its_iterations(spark, sf0001, tmp_out):
+    for steps in (3, 1):
+        clustering.kmeans_job(spark, f"{sf0001}/points.parquet", f"{sf0001}/seed_centres.parquet", steps, tmp_out)
+        found = read_centres(spark, f"{tmp_out}/centres").select("iteration").distinct().collect()
+        assert sorted(r.iteration for r in found) == list(range(steps + 1))
+
+
+def test_buyer_reports_from_sql(spark, sf0001, tmp_out):
+    log = read_table(spark, sf0001, "user_log")
+    log.write.option("header", True).csv(f"{tmp_out}/log")
+    activity.register_buyer_reports(spark, f"{tmp_out}/log", read_table(spark, sf0001, "profile_lines"),
+                                    f"{tmp_out}/profiles")
+    got = spark.sql("SELECT * FROM known_buyers('age') UNION ALL SELECT * FROM known_buyers('gender')")
+    assert_same_rows(spark_rows(got), duck(sf0001).execute(activity.BUYER_REPORT_SQL).fetchall())
+    assert spark.sql("SELECT * FROM known_buyers('other')").isEmpty()
