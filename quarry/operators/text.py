@@ -40,9 +40,14 @@ def kept_words(lines: DataFrame, stop_words: DataFrame | None, col: str = "line"
 
 def word_counts(lines: DataFrame, stop_words: DataFrame | None, col: str = "line",
                 fold_case: bool = False, min_length: int = 3) -> DataFrame:
-    """``word, n`` for every kept word."""
-    return (kept_words(lines, stop_words, col, fold_case, min_length)
-            .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    """``word, n`` for every kept word.
+
+    Words are counted first, so each stop word is removed once.
+    """
+    counts = (kept_words(lines, None, col, fold_case, min_length)
+              .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    stop = _stop_list(stop_words)
+    return counts if stop is None else counts.join(stop, "word", "left_anti")
 
 
 def top_words(lines: DataFrame, stop_words: DataFrame | None, col: str = "line",

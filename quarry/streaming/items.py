@@ -8,7 +8,6 @@ neither in the old top k nor touched cannot enter the new top k.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,24 +30,18 @@ def _latest_ranking(spark: SparkSession, ranking: str, before: int | None = None
 def item_popularity_stream(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
                            k: int = 100, max_files_per_trigger: int | None = None,
                            available_now: bool = True):
-    """Keep ``<table>/counts`` and the top-``k`` ``<table>/ranking`` current."""
+    """Keep the top-``k`` ranking in ``<table>/ranking`` current."""
     rows = file_stream(spark, source_dir, LOG_SCHEMA, max_files_per_trigger)
     counts = non_click_counts(rows, "item_id")
-    counts_table, ranking_table = f"{table}/counts", f"{table}/ranking"
+    ranking_table = f"{table}/ranking"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read twice; keep it so the stateful plan runs once.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_batch(batch, counts_table, batch_id)
-            previous = _latest_ranking(spark, ranking_table, before=batch_id)
-            candidates = (previous.select("item_id", "n")
-                          .unionByName(batch.select("item_id", "n"))
-                          .groupBy("item_id").agg(F.max("n").alias("n")))
-            ranked = top_k(candidates, [F.col("n").desc(), F.col("item_id").asc()], k)
-            write_batch(ranked.select("rank", "item_id", "n"), ranking_table, batch_id)
-        finally:
-            batch.unpersist()
+        previous = _latest_ranking(spark, ranking_table, before=batch_id)
+        candidates = (previous.select("item_id", "n")
+                      .unionByName(batch.select("item_id", "n"))
+                      .groupBy("item_id").agg(F.max("n").alias("n")))
+        ranked = top_k(candidates, [F.col("n").desc(), F.col("item_id").asc()], k)
+        write_batch(ranked.select("rank", "item_id", "n"), ranking_table, batch_id)
 
     return run(counts, handle, checkpoint, "update", available_now)
 

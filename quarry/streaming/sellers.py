@@ -1,63 +1,46 @@
 """Distinct buyers and purchases per seller, kept current over an arriving log.
 
-Per micro-batch: purchases are reduced to ``(seller, user, rows)``; pairs not
-seen in earlier batches are found with an anti join against the pairs
-table and appended to it; each touched seller's totals are the previous
-totals plus the batch's new buyers and purchases.  A buyer seen again later
-is never counted twice, and a replayed batch ignores its own earlier output.
+Spark's state store remembers which buyer-seller pairs were seen, so a batch
+yields only its new pairs. Each micro-batch writes what it adds to each
+seller's totals and reads nothing that earlier batches wrote; its work does
+not grow with the age of the stream. Readers add up the batches.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.activity import PURCHASE
-from quarry.streaming.common import (file_stream, newest_per_key, read_batches, run,
-                                     write_batch)
+from quarry.streaming.common import file_stream, read_batches, run, write_batch
 from quarry.streaming.items import LOG_SCHEMA
 
-PAIRS_SCHEMA = "seller_id bigint, user_id bigint"
 TOTALS_SCHEMA = "seller_id bigint, n_buyers bigint, n_purchases bigint"
 
 
+def _totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("seller_id").agg(F.sum("n_buyers").alias("n_buyers"),
+                                         F.sum("n_purchases").alias("n_purchases"))
+
+
 def seller_buyers_stream(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
                          max_files_per_trigger: int | None = None,
                          available_now: bool = True):
-    """Keep ``<table>/sellers`` (totals per seller) and ``<table>/pairs`` current."""
+    """Write each batch's new buyers and purchases per seller to ``table``."""
     rows = file_stream(spark, source_dir, LOG_SCHEMA, max_files_per_trigger)
-    purchases = rows.where(F.col("action_type") == PURCHASE)
-    pairs_table, totals_table = f"{table}/pairs", f"{table}/sellers"
+    purchases = rows.where(F.col("action_type") == PURCHASE).select("seller_id", "user_id")
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    buyers = purchases.dropDuplicates().select(
+        "seller_id", one.alias("n_buyers"), none.alias("n_purchases"))
+    both = buyers.unionByName(purchases.select(
+        "seller_id", none.alias("n_buyers"), one.alias("n_purchases")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pairs = (batch.groupBy("seller_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
-                 .persist(StorageLevel.MEMORY_AND_DISK))
-        try:
-            seen = read_batches(spark, pairs_table, PAIRS_SCHEMA, before=batch_id) \
-                .drop("batch_id").withColumn("_seen", F.lit(True))
-            flagged = pairs.join(seen, ["seller_id", "user_id"], "left")
-            new_pairs = flagged.where(F.col("_seen").isNull()).select("seller_id", "user_id")
-            delta = flagged.groupBy("seller_id").agg(
-                F.count_if(F.col("_seen").isNull()).alias("d_buyers"),
-                F.sum("n").cast("bigint").alias("d_purchases"))
-            previous = newest_per_key(
-                read_batches(spark, totals_table, TOTALS_SCHEMA, before=batch_id),
-                ["seller_id"], ["n_buyers", "n_purchases"])
-            totals = delta.join(previous, "seller_id", "left").select(
-                "seller_id",
-                (F.coalesce("n_buyers", F.lit(0)) + F.col("d_buyers")).alias("n_buyers"),
-                (F.coalesce("n_purchases", F.lit(0)) + F.col("d_purchases"))
-                .alias("n_purchases"))
-            write_batch(totals, totals_table, batch_id)
-            write_batch(new_pairs, pairs_table, batch_id)
-        finally:
-            pairs.unpersist()
-
-    return run(purchases, handle, checkpoint, "append", available_now)
+        write_batch(_totals(batch), table, batch_id)
+
+    return run(both, handle, checkpoint, "append", available_now)
 
 
 def current_seller_buyers(spark: SparkSession, table: str) -> DataFrame:
     """``seller_id, n_buyers, n_purchases`` as of the last finished micro-batch."""
-    return newest_per_key(read_batches(spark, f"{table}/sellers", TOTALS_SCHEMA),
-                          ["seller_id"], ["n_buyers", "n_purchases"])
+    return _totals(read_batches(spark, table, TOTALS_SCHEMA))
