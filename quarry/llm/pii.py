@@ -123,11 +123,10 @@ DIGIT_WORDS = {
     "siete": "7", "ocho": "8", "nueve": "9",
 }
 _WORD = "|".join(sorted(DIGIT_WORDS, key=len, reverse=True))
-_FIGURE = rf"(?:{_WORD}|[0-9]+)"
-#: At least three figures in a row, one of them spelled; a dot word may stand between.
-_SPELLED = re.compile(
-    rf"(?<![^\W_])(?=(?:[0-9]+[ .,-]+)*+(?:{_WORD})(?![^\W_]))"
-    rf"{_FIGURE}(?:[ .,()-]{{1,3}}(?:(?:dot|point|punkt|punto)[ ]+)?{_FIGURE}){{2,}}+(?![^\W_])",
+_FIGURE = rf"(?:{_WORD}|[0-9]++)(?![^\W_])"
+#: At least three figures in a row; a dot word may stand between.
+_FIGURES = re.compile(
+    rf"(?<![^\W_]){_FIGURE}(?:[ .,()-]{{1,3}}(?:(?:dot|point|punkt|punto)[ ]+)?{_FIGURE}){{2,}}+",
     re.IGNORECASE)
 _FIGURE_OR_GAP = re.compile(
     rf"({_WORD})|[ ]+(?:dot|point|punkt|punto)[ ]+"
@@ -203,8 +202,9 @@ def _contact_edits(text: str) -> list[tuple[int, int, str]]:
 
 def _digit_edits(text: str) -> list[tuple[int, int, str]]:
     edits = []
-    for m in _SPELLED.finditer(text):
-        for x in _FIGURE_OR_GAP.finditer(text, m.start(), m.end()):
+    for m in _FIGURES.finditer(text):
+        found = list(_FIGURE_OR_GAP.finditer(text, m.start(), m.end()))
+        for x in found if any(x[1] for x in found) else ():
             new = DIGIT_WORDS[x[1].lower()] if x[1] else "" if x[0].strip(" ,") == "" else "."
             edits.append((*x.span(), new))
     return edits

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -83,6 +84,15 @@ def test_clean_texts_have_no_personal_data(text):
     assert not any(pii.find_personal_data(text).values())
 
 
+def test_long_tables_of_numbers_take_linear_time():
+    # Made-up tables; one character beyond Latin starts the search for disguises.
+    for end in ("", " 5a", " five"):
+        text = "я " + "12 " * 100_000 + end
+        start = time.process_time()
+        assert not pii.find_personal_data(text)["phone"]
+        assert time.process_time() - start < 5
+
+
 def test_plain_data_equals_the_patterns():
     email = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
     rng = random.Random(2)
