@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.vectors import euclidean
 from quarry.operators import clustering as km
+from quarry.operators.many_centres import assign_to_many
 from quarry.operators.topics import describe_clusters
 from quarry.sources import points as pts
 from quarry.session import checkpoint_root, scratch_path
@@ -23,6 +24,7 @@ from quarry.streaming.common import path_exists
 STEPS = 3
 SEED = 10
 K = 5
+MANY = 200
 RESTARTS = 5
 RESTART_STEPS = 5
 
@@ -49,6 +51,13 @@ def nearest_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     return km.assign(_points(spark, data_dir), _seeds(spark, data_dir)).drop("coords")
 
 
+def nearest_of_many_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid point's nearest of 200 centres, and how many distances that took."""
+    points = _points(spark, data_dir)
+    centres = km.collect_centres(km.seed_centres(points, MANY, SEED))
+    return assign_to_many(points, centres).drop("coords")
+
+
 def point_centre_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Euclidean distance from every valid point to every starting centre."""
     return km.point_centre_table(_points(spark, data_dir), _seeds(spark, data_dir))
