@@ -37,6 +37,20 @@ ALLOWED = (
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
+def running_totals(numbers: Column) -> Column:
+    """The sum of each element of an array and all before it.
+
+    Each step adds the totals from twice as far back, so a long array takes
+    few steps and none of them grows an array.
+    """
+    def add(totals: Column, step: Column) -> Column:
+        back = F.pow(F.lit(2), step).cast("int")
+        return F.transform(totals, lambda t, i: t + F.when(i >= back, totals[i - back]).otherwise(0))
+
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers) + 1)).cast("int"))
+    return F.aggregate(steps, numbers, add)
+
+
 def find_spans(text: Column, pattern: str) -> Column:
     """All matches of ``pattern``, leftmost first, as (start, end, value) in characters.
 
@@ -48,17 +62,15 @@ def find_spans(text: Column, pattern: str) -> Column:
         F.regexp_extract_all(text, gap_and_match, F.lit(1)).alias("gap"),
         F.regexp_extract_all(text, gap_and_match, F.lit(2)).alias("value"))
 
-    def add(acc: Column, part: Column) -> Column:
-        start = acc["pos"] + F.char_length(part["gap"])
-        end = start + F.char_length(part["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))
-        return F.struct(end.alias("pos"), F.concat(acc["spans"], F.array(span)).alias("spans"))
-
-    empty = F.array().cast(_SPANS)
-    walked = F.aggregate(
-        parts, F.struct(F.lit(0).alias("pos"), empty.alias("spans")), add, lambda acc: acc["spans"])
-    found = F.filter(walked, lambda s: s["end"] > s["start"])
-    return F.when(text.rlike(pattern), found).otherwise(empty)
+    def place(parts: Column) -> Column:
+        lengths = F.transform(
+            parts, lambda p: F.char_length(p["gap"]) + F.char_length(p["value"]))
+        return bind(running_totals(lengths), lambda ends: F.transform(parts, lambda p, i: F.struct(
+            (ends[i] - F.char_length(p["value"])).alias("start"), ends[i].alias("end"),
+            p["value"].alias("value"))))
+
+    found = F.filter(bind(parts, place), lambda s: s["end"] > s["start"])
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_SPANS))
 
 
 def window_entropy(value: Column, symbols: str, window: int = WINDOW) -> Column:
