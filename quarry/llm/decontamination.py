@@ -5,9 +5,13 @@ shingles that the document has, however long the document is. MinHash
 estimates it one-sidedly: each hash function picks one shingle of the item,
 and the share of picked shingles that a document holds estimates the
 containment. Items are partitioned by size; each partition has as many hash
-functions as it takes to miss a contained item less than once in a million.
-A document that holds any picked shingle is a candidate and is verified with
-all shingles of the item.
+functions as it takes to miss a contained item less than once in a million, and
+of items with no more shingles than that, all are picked. A document that holds
+any picked shingle is a candidate and is verified with all shingles of the item.
+
+An item of fewer words than a shingle is looked for as a sequence of its own
+length. So short a phrase doesn't condemn a document: :func:`drop_contaminated`
+drops a document for it only when the phrase is all that the document has.
 
 Items go to the workers in blocks of bounded size, and every document is
 searched where it is read, so nothing is shuffled and no passage is hot.
@@ -16,6 +20,7 @@ searched where it is read, so nothing is shuffled and no passage is hot.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -26,8 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.rows import column, map_batches
-from quarry.llm.shingles import mix, shingle_hashes
+from quarry.llm.rows import SPACES, column, map_batches
+from quarry.llm.shingles import WORDS, mix, shingle_hashes
 from quarry.sources.tables import read_table
 
 CONTAINMENT = 0.75
@@ -55,6 +60,8 @@ class ItemIndex:
     picked: np.ndarray
     owner: np.ndarray
     seen: np.ndarray
+    #: Numbers of words of the items that are shorter than a shingle.
+    short: list[int]
 
     @classmethod
     def build(cls, ids: list, texts: list[str | None], containment: float) -> ItemIndex:
@@ -63,15 +70,23 @@ class ItemIndex:
         for i, own in enumerate(shingles):
             if len(own):
                 upper = 1 << (len(own) - 1).bit_length()  # the item's size partition
-                chosen = np.unique([own[np.argmin(mix(own, seed))]
-                                    for seed in range(1, hash_functions(upper, containment) + 1)])
+                functions = hash_functions(upper, containment)
+                chosen = own if len(own) <= functions else np.unique(
+                    [own[np.argmin(mix(own, seed))] for seed in range(1, functions + 1)])
                 picked.append(chosen)
                 owner.append(np.full(len(chosen), i))
         picked, owner = np.concatenate(picked), np.concatenate(owner)
         order = np.argsort(picked, kind="stable")
         seen = np.zeros(1 << _BITS, bool)
         seen[picked >> np.uint64(64 - _BITS)] = True
-        return cls(ids, shingles, picked[order], owner[order], seen)
+        words = {len(re.findall(f"[^{SPACES}]+", text or "")) for text in texts}
+        return cls(ids, shingles, picked[order], owner[order], seen,
+                   sorted(n for n in words if 0 < n < WORDS))
+
+    def hashes(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The shingles of every text, and its sequences as long as the short items."""
+        widths = (shingle_hashes(texts, width) for width in (WORDS, *self.short))
+        return map(np.concatenate, zip(*widths))
 
     def matches(self, hashes: np.ndarray, containment: float) -> list[tuple]:
         """Items contained in a document: id, shared shingles, shingles of the item."""
@@ -115,7 +130,7 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     ``item_id``, ``shared`` and ``item_shingles``.
 
     An item counts as contained when the document has at least ``containment``
-    of its distinct shingles. Null and empty texts contain nothing and are
+    of its distinct shingles, or the whole item in a row if that has under five words. Null and empty texts contain nothing and are
     contained nowhere. Repeated rows give repeated results.
     """
     picked = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
@@ -128,7 +143,7 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
             known = index.value
             for batch in batches:
                 rows = [(doc_id.as_py(), *match)
-                        for doc_id, hashes in zip(batch.column(0), shingle_hashes(batch.column(1)))
+                        for doc_id, hashes in zip(batch.column(0), known.hashes(batch.column(1)))
                         for match in known.matches(hashes, containment)]
                 if rows:
                     doc_ids, item_ids, shared, sizes = zip(*rows)

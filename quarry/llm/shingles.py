@@ -50,21 +50,24 @@ def _word_hashes(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray,
     return mix(np.add.reduceat(values, starts - starts[0])), starts
 
 
-def _chunk_shingles(data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+def _chunk_shingles(data: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
     words, starts = _word_hashes(data, bounds[:-1])
     edges = np.searchsorted(starts, bounds)
-    padded = np.concatenate((words, np.zeros(WORDS, np.uint64)))
-    joined = sum(padded[i:i + len(words)] * _PLACE[i] for i in range(WORDS))
+    padded = np.concatenate((words, np.zeros(width, np.uint64)))
+    joined = sum(padded[i:i + len(words)] * _PLACE[i] for i in range(width))
     joined = mix(joined) if len(words) else words
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-        if 0 < b - a < WORDS:
+        if 0 < b - a < width:
             yield mix(np.sum(words[a:b] * _PLACE[:b - a], keepdims=True))
         else:
-            yield joined[a:max(b - WORDS + 1, a)]
+            yield joined[a:max(b - width + 1, a)]
 
 
-def shingle_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The shingle hashes of every text, in order and with repeats; none for a null."""
+def shingle_hashes(texts: pa.Array, width: int = WORDS) -> Iterator[np.ndarray]:
+    """The shingle hashes of every text, in order and with repeats; none for a null.
+
+    Shingles have ``width`` words, at most five.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
@@ -73,5 +76,5 @@ def shingle_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
         last = max(int(np.searchsorted(offsets, offsets[first] + _CHUNK)) - 1, first + 1)
         last = min(last, len(texts))
         bounds = offsets[first:last + 1]
-        yield from _chunk_shingles(data[bounds[0]:bounds[-1]], bounds - bounds[0])
+        yield from _chunk_shingles(data[bounds[0]:bounds[-1]], bounds - bounds[0], width)
         first = last

@@ -222,3 +222,36 @@ def test_scores_without_text_or_labels(spark):
     assert scores[None] == scores[""] == 0 < scores["a b"]
     assert toxicity.train(["a"], [True]) is None
     assert toxicity.score_texts(docs.limit(0), network).agg(F.count("*")).first()[0] == 0
+
+
+def test_short_items_are_found_whenever_three_quarters_are_there(spark):
+    rng = random.Random(8)
+    items = [" ".join(f"i{n}w{k}" for k in range(n)) for n in range(1, 15) for _ in range(3)]
+    docs = []
+    for _ in range(400):
+        words = rng.choice(items).split()
+        for _ in range(rng.randrange(3)):
+            words[rng.choice((0, -1))] = "other"
+        docs.append(" ".join(["before"] * rng.randrange(4) + words + ["after"] * rng.randrange(9)))
+
+    def parts(text: str, width: int) -> set[tuple]:
+        words = text.split()
+        return {tuple(words[i:i + width]) for i in range(max(len(words) - width, 0) + 1)}
+
+    expected = set()
+    for d, doc in enumerate(docs):
+        for i, item in enumerate(items):
+            own = parts(item, 5)
+            if 4 * len(own & parts(doc, min(5, len(item.split())))) >= 3 * len(own):
+                expected.add((d, i))
+    found = decontamination.contained_items(
+        spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
+
+
+def test_a_short_phrase_does_not_condemn_a_document(spark):
+    docs = spark.createDataFrame([(1, "yes it is what we all say"), (2, "yes")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "yes")], "item_id long, text string")
+    kept = decontamination.drop_contaminated(docs, items).collect()
+    assert [r["doc_id"] for r in kept] == [1]
