@@ -120,13 +120,21 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, url_col: str = "url",
             .drop("_blocked_url"))
 
 
+def labelled_by_host(pages: DataFrame, url_col: str = "url",
+                     rules: Sequence[tuple[str, str, str]] = HOST_RULES) -> DataFrame:
+    """Rows of ``url`` and ``bad`` for the pages that a host rule decides."""
+    _, verdict = host_rule(*url_parts(F.col(url_col)), rules)
+    return pages.select(F.col(url_col).alias("url"), (verdict == "block").alias("bad")).where(
+        F.col("bad").isNotNull())
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, deciding host rule and verdict of every page.
 
-    The quality labels of pages teach which token combinations mark bad ones.
+    The verdicts of the host rules teach which token combinations mark bad
+    pages, and these decide about the pages that no host rule covers. Most pages
+    under a host rule are bad, so a combination must be bad nine times in ten.
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    labels = read_table(spark, data_dir, "labels").select(
-        F.col("doc_id").alias("page_id"), (F.col("quality") == 0).alias("bad"))
-    labelled = pages.join(labels, "page_id").select("url", "bad")
-    return judge_urls(pages, labelled).select("page_id", "host", "path", "rule", "verdict")
+    return judge_urls(pages, labelled_by_host(pages), min_confidence=0.9).select(
+        "page_id", "host", "path", "rule", "verdict")

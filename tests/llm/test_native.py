@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,3 +120,61 @@ def test_mined_rules_need_the_combination(spark):
                 for r in url_filter.judge_urls(labelled.select("url"), labelled).collect()}
     assert verdicts == {"http://shop.org/pills/": "block", "http://shop.org/shoes/": "allow",
                         "http://news.org/pills/": "allow"}
+
+
+def _fixed_forms(text: str) -> list[tuple[str, int, int]]:
+    """The three fixed forms by plain regular expressions, by start and then by kind."""
+    assign = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+                        r"""([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
+    found = [(m.start(), 0, "assign", m.end()) for m in assign.finditer(text) if len(m[1]) >= 8]
+    found += [(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text)
+              if len(m[0]) >= 16]
+    found += [(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text)
+              if len(m[0]) >= 32]
+    return [(kind, start, end) for start, _, kind, end in sorted(found)]
+
+
+def test_fixed_forms_equal_plain_expressions(spark):
+    # Made-up credentials, put together at random.
+    rng = random.Random(4)
+    pieces = ["token", "api_key", "PassWd", "=", ": ", "'", " ", "é", "\n", "😀", "AKIA", "A1B2C3D4E5F6",
+              "0123abcd" * 4, "f", "secret=", "longvalue99", "short"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in secrets.scan_secrets(docs).collect():
+        found = [(s["start"], rank, kind, s["end"])
+                 for rank, kind in enumerate(("assign", "access", "hex")) for s in row["secrets"][kind]]
+        assert [(k, a, b) for a, _, k, b in sorted(found)] == _fixed_forms(row["text"])
+
+
+def test_twenty_thousand_secrets_in_one_text(spark):
+    # Made-up hexadecimal strings.
+    text = " ".join(f"{i:032x}" for i in range(20_000))
+    docs = spark.createDataFrame([(text,)], "text string")
+    spans = docs.select(F.explode(secrets.find_spans(F.col("text"), secrets.HEX)).alias("s")).select("s.*")
+    assert spans.count() == 20_000
+    assert spans.where("start % 33 != 0 OR end != start + 32").isEmpty()
+
+
+def test_rules_learned_from_host_rules_equal_counting(spark):
+    urls = [f"http://a{i}.{host}/{part}/{i}" for i in range(40)
+            for host, part in (("net", "fr"), ("com", "fr"), ("com", "de"), ("org", "fr"), ("io", "de"))]
+    urls += [f"http://shop{i}.net/es/cart/{i}" for i in range(40)] + ["http://b.org/cart/1", None, ""]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    labelled = url_filter.labelled_by_host(pages)
+    baskets = [(set(r["tokens"]), r["bad"]) for r in labelled.select(
+        url_filter.url_tokens(F.col("url")).alias("tokens"), "bad").collect()]
+    frequent = [t for t in set().union(*(b for b, _ in baskets))
+                if sum(t in b and bad for b, bad in baskets) >= 20]
+    expected = set()
+    for n in range(1, len(frequent) + 1):
+        for rule in combinations(sorted(frequent), n):
+            verdicts = [bad for basket, bad in baskets if basket.issuperset(rule)]
+            if sum(verdicts) >= 20 and sum(verdicts) >= 0.9 * len(verdicts):
+                expected.add(rule)
+    mined = url_filter.mine_rules(labelled, min_confidence=0.9).collect()
+    assert {tuple(sorted(r["antecedent"])) for r in mined} == expected
+    judged = url_filter.judge_urls(pages, labelled, min_confidence=0.9)
+    verdicts = {r["url"]: (r["rule"], r["verdict"]) for r in judged.collect()}
+    assert verdicts["http://b.org/cart/1"] == (None, "block")
+    assert verdicts["http://a1.org/fr/1"] == verdicts["http://a1.io/de/1"] == (None, "allow")
