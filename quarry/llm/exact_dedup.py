@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.rows import column, stored
+from quarry.llm.rows import SLOT_BITS, column, likely, stored
 from quarry.sources.tables import read_table
 
 #: Rows whose fingerprints are sent together.
@@ -31,8 +31,6 @@ OWNED = 1 << 22
 #: Bits of a fingerprint; texts that share one by chance only cost a comparison.
 BITS = 48
 _DIGEST = 32
-#: Bits of a digest that number its place in the bitmap of suspects, which takes 8 MB.
-SLOT_BITS = 26
 
 EXACT_COPIES_SQL = """
 SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
@@ -141,18 +139,6 @@ def _slot(digest: Column) -> Column:
     return F.shiftright(first, 32 - SLOT_BITS)
 
 
-def _likely(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The rows of ``texts`` whose digest is in ``suspects``, and few others."""
-    slot = _slot(F.col("digest"))
-    bitmaps = (suspects.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
-               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bitmap")))
-    place = F.bitmap_bit_position(slot)
-    byte = F.substring("bitmap", (F.floor(place / 8) + 1).cast("int"), F.lit(1))
-    bit = F.getbit(F.conv(F.hex(byte), 16, 10).cast("long"), (place % 8).cast("int"))
-    return (texts.withColumn("bucket", F.bitmap_bucket_number(slot))
-            .join(F.broadcast(bitmaps), "bucket").where(bit == 1).select(texts.columns))
-
-
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id column of every row, ``keep_id``, ``group_size``, ``kept`` and ``digest``.
 
@@ -178,7 +164,8 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     largest = (rows.where("suspect").groupBy("digest")
                .agg(F.max(F.struct("id", "row")).alias("largest")))
     suspects = stored(spark, largest, "suspects")
-    equal = (_likely(picked.select("text", _digest(F.col("text")).alias("digest")), suspects)
+    equal = (likely(picked.select("text", _digest(F.col("text")).alias("digest")), suspects,
+                    _slot(F.col("digest")))
              .join(suspects.select("digest"), "digest")
              .groupBy("text").agg(F.count(F.lit(1)).alias("group_size"))
              .select(_digest(F.col("text")).alias("digest"), "group_size"))

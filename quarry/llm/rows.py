@@ -13,6 +13,8 @@ from quarry.session import scratch_path
 
 SPACES = " \t\n\x0b\f\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Bits that number a place in the bitmap of :func:`likely`, which takes 8 MB.
+SLOT_BITS = 26
 
 
 def column(name: str) -> Column:
@@ -48,6 +50,27 @@ def stored(spark: SparkSession, frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def hash_slot(*columns: Column) -> Column:
+    """The place of these values in the bitmap of :func:`likely`."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 64 - SLOT_BITS)
+
+
+def likely(rows: DataFrame, wanted: DataFrame, slot: Column) -> DataFrame:
+    """The ``rows`` whose ``slot`` some row of ``wanted`` has too, and so few others before a join.
+
+    Both frames have the columns that ``slot`` is made of. Tasks know the
+    wanted slots by a broadcast bitmap of fixed size, so only these rows need
+    to be shuffled. With many more wanted rows than slots, most rows pass.
+    """
+    bitmaps = (wanted.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bitmap")))
+    place = F.bitmap_bit_position(slot)
+    byte = F.substring("bitmap", (F.floor(place / 8) + 1).cast("int"), F.lit(1))
+    bit = F.getbit(F.conv(F.hex(byte), 16, 10).cast("long"), (place % 8).cast("int"))
+    return (rows.withColumn("bucket", F.bitmap_bucket_number(slot))
+            .join(F.broadcast(bitmaps), "bucket").where(bit == 1).select(rows.columns))
+
+
 def map_batches(frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str | T.StructType) -> DataFrame:
     """``mapInArrow``, after which each worker gives back the memory that Arrow would keep.

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.rows import column, map_batches, stored
+from quarry.llm.rows import column, hash_slot, likely, map_batches, stored
 from quarry.llm.shingles import mix, shingle_hashes
 from quarry.operators.pairs import pairs_within_groups
 from quarry.sources.tables import read_table
@@ -131,8 +131,11 @@ def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _exact_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) of classes whose texts are similar."""
-    hubs = texts.select(F.col("set_key").alias("b"), F.col("text").alias("b_text"))
-    members = texts.select(F.col("set_key").alias("a"), F.col("text").alias("a_text"))
+    pairs = stored(texts.sparkSession, pairs, "pairs")
+    hubs = likely(texts.select(F.col("set_key").alias("b"), F.col("text").alias("b_text")),
+                  pairs, hash_slot("b"))
+    members = likely(texts.select(F.col("set_key").alias("a"), F.col("text").alias("a_text")),
+                     pairs, hash_slot("a"))
     return (pairs.join(hubs, "b").join(members, "a").select("a", "b", "a_text", "b_text")
             .mapInArrow(_verify, "a long, b long"))
 
@@ -169,13 +172,14 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     members = stored(spark, _candidates(described), "signature-groups")
     central = members.groupBy("set_key").agg(F.count(F.lit(1)).alias("weight"))
     members = stored(spark, members.join(central, "set_key"), "weighted-groups")
-    involved = stored(spark, classes.join(central, "set_key")
-                      .select("set_key", "first_id", "first_text"), "involved-classes")
     # Ids can be null or repeated, so the text itself tells which row belongs to the class.
-    own = (picked["text_key"] == involved["first_text"]) & picked["id"].eqNullSafe(
-        involved["first_id"])
-    texts = stored(spark, picked.join(involved, own)
-                   .dropDuplicates(["set_key"]).select("set_key", "text"), "involved-texts")
+    involved = stored(spark, classes.join(central, "set_key")
+                      .select("set_key", F.xxhash64("first_id", "first_text").alias("row_key")),
+                      "involved-classes")
+    rows = picked.select(F.xxhash64("id", "text_key").alias("row_key"), "text")
+    texts = stored(spark, likely(rows, involved, hash_slot("row_key")).join(involved, "row_key")
+                   .dropDuplicates(["row_key", "set_key"]).select("set_key", "text"),
+                   "involved-texts")
 
     components = _connected(members, texts)
     return _labelled(described, classes, components).withColumnRenamed("id", id_col)
@@ -217,6 +221,7 @@ def _unconnected(members: DataFrame, components: DataFrame | None) -> DataFrame:
     """Members of the signature groups that hold more than one component.
 
     ``part`` is the component of a member, and ``members`` counts its group.
+    Of groups with the same members only one is kept.
     """
     placed = members.select("signature", "set_key", "weight")
     if components is None:
@@ -226,8 +231,11 @@ def _unconnected(members: DataFrame, components: DataFrame | None) -> DataFrame:
                   .withColumn("part", F.coalesce("component", "set_key")).drop("component"))
     open_groups = (placed.groupBy("signature")
                    .agg(F.min("part").alias("x"), F.max("part").alias("y"),
-                        F.count(F.lit(1)).alias("members"))
-                   .where(F.col("x") < F.col("y")).select("signature", "members"))
+                        F.count(F.lit(1)).alias("members"),
+                        F.bit_xor(F.xxhash64("set_key")).alias("content"))
+                   .where(F.col("x") < F.col("y"))
+                   .groupBy("content", "members").agg(F.min("signature").alias("signature"))
+                   .drop("content"))
     return placed.join(open_groups, "signature")
 
 
@@ -239,7 +247,8 @@ def _open_pairs(members: DataFrame, components: DataFrame | None, texts: DataFra
     # A class has a bounded number of signatures, so its groups fit into one row.
     classes = stored(texts.sparkSession, _unconnected(members, components).groupBy("set_key", "part")
                      .agg(F.collect_list(F.struct("signature", "members")).alias("groups")), "last-groups")
-    outlines = (texts.join(classes.select("set_key"), "set_key", "left_semi")
+    outlines = (likely(texts, classes, hash_slot("set_key"))
+                .join(classes.select("set_key"), "set_key", "left_semi")
                 .select("set_key", "text")
                 .mapInArrow(_outlines, "set_key long, size long, outline array<long>"))
     described = classes.join(outlines, "set_key").select(
