@@ -8,7 +8,7 @@ edges are asked for.  "Common friends" of ``a`` and ``b`` are the owners of
 lists naming both.
 
 Edges are deduplicated once; merging a person's lines across files is the
-same ``distinct``.  Pair generation goes through ``pairs_within_groups``,
+same ``distinct``.  Pair generation goes through ``lists_within_groups``,
 which splits long lists into blocks so no task owns a popular list's
 quadratic output.
 """
@@ -18,11 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.pairs import pairs_within_groups
+from quarry.operators.pairs import lists_within_groups
 from quarry.operators.ranking import top_k
 from quarry.session import checkpoint_root
 
 BLANKS = "[ \t]+"
+#: People on more lists than this are dealt to tasks pair by pair.
+POPULAR = 10_000
+#: Pairs that a task combines in memory.
+PAIRS_PER_TASK = 1_000_000
 
 
 def _parsed(lines: DataFrame, col: str = "line") -> DataFrame:
@@ -59,29 +63,65 @@ def adjacency(edges: DataFrame) -> DataFrame:
             .withColumn("n_friends", F.size("friends").cast("bigint")))
 
 
-def owner_pairs(edges: DataFrame) -> DataFrame:
-    """``person_a, person_b, owner`` for every two people on one owner's merged list."""
-    pairs = pairs_within_groups(edges, ["person"], "friend")
-    return pairs.select(F.col("a").alias("person_a"), F.col("b").alias("person_b"),
-                        F.col("person").alias("owner"))
+def _dealt(rows: DataFrame, members: DataFrame, n_pairs: int, in_order: bool = False) -> DataFrame:
+    """``rows`` (person_a, others, ...) dealt by person, with one ``person_b`` per row.
 
+    A person's partners travel as lists and become single rows only in the task
+    that combines them. People on very many lists are dealt pair by pair, so
+    none of them fills a task: ``part`` is then the partner, else empty. Equal
+    pairs always meet, and ``in_order`` deals ranges, first by person_a, then
+    by person_b. Tasks are many enough to sort their pairs in memory.
+    """
+    popular = (members.groupBy(F.col("friend").alias("person_a")).agg(F.count(F.lit(1)).alias("_n"))
+               .where(F.col("_n") > POPULAR).select("person_a", F.lit(True).alias("_popular")))
+    single = F.transform("others", lambda b: F.struct(b.alias("part"), F.array(b).alias("others")))
+    whole = F.array(F.struct(F.lit("").alias("part"), F.col("others").alias("others")))
+    kept = [c for c in rows.columns if c != "others"]
+    rows = (rows.where(F.size("others") > 0).join(F.broadcast(popular), "person_a", "left")
+            .select(*kept, F.inline(F.when(F.col("_popular"), single).otherwise(whole))))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-n_pairs // PAIRS_PER_TASK))
+    deal = rows.repartitionByRange if in_order else rows.repartition
+    return deal(tasks, "person_a", "part").select(
+        *kept, "part", F.explode("others").alias("person_b"))
+
+
+def _number_of_pairs(members: DataFrame, *group: str) -> int:
+    """How many unordered pairs the groups hold together."""
+    sizes = members.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
+    return int(sizes.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0)
+
+
+def _later(lists: DataFrame) -> DataFrame:
+    """``person_a, owner, others``: everyone on a list with those who sort after them."""
+    return (lists.select(F.col("person").alias("owner"), F.explode("these").alias("person_a"), "those")
+            .select("person_a", "owner",
+                    F.filter("those", lambda b: b > F.col("person_a")).alias("others")))
 
-def collect_owners(pairs: DataFrame) -> DataFrame:
-    """``person_a, person_b, common``: the sorted distinct owners per pair.
 
-    A pair's owners come from different lists, which sit in different tasks,
-    so a map-side partial aggregation would find almost nothing to combine
-    and only sort and resend every row.  The rows are shuffled once by pair
-    and collected there.
+def owner_pairs(edges: DataFrame, in_order: bool = False) -> DataFrame:
+    """``person_a, part, person_b, owner`` for every two people on one owner's merged list.
+
+    Rows of a pair are in one task; ``part`` depends on the pair alone.
     """
-    return (pairs.repartition("person_a", "person_b")
-            .groupBy("person_a", "person_b")
+    lists = lists_within_groups(edges, ["person"], "friend")
+    return _dealt(_later(lists), edges, _number_of_pairs(edges, "person"), in_order)
+
+
+def collect_owners(pairs: DataFrame) -> DataFrame:
+    """``person_a, part, person_b, common``: the sorted distinct owners per pair."""
+    return (pairs.groupBy("person_a", "part", "person_b")
             .agg(F.sort_array(F.collect_set("owner")).alias("common")))
 
 
-def common_friends(edges: DataFrame) -> DataFrame:
-    """Common friends of every pair named together in some merged list."""
-    return collect_owners(owner_pairs(edges))
+def common_friends(edges: DataFrame, in_order: bool = False) -> DataFrame:
+    """Common friends of every pair named together in some merged list.
+
+    ``in_order`` sorts the pairs by person_a, then person_b.
+    """
+    found = collect_owners(owner_pairs(edges, in_order))
+    if in_order:
+        found = found.orderBy("person_a", "part", "person_b")
+    return found.select("person_a", "person_b", "common")
 
 
 def common_friends_by_line(lines: DataFrame, col: str = "line",
@@ -93,19 +133,18 @@ def common_friends_by_line(lines: DataFrame, col: str = "line",
     members = (_parsed(lines, col)
                .select(*line_key, "person", F.size("friends").alias("_n"),
                        F.explode("friends").alias("friend")))
-    pairs = pairs_within_groups(members, [*line_key, "person"], "friend", size_col="_n")
-    return collect_owners(pairs.select(F.col("a").alias("person_a"),
-                                       F.col("b").alias("person_b"),
-                                       F.col("person").alias("owner")))
+    group = [*line_key, "person"]
+    lists = lists_within_groups(members, group, "friend", size_col="_n")
+    pairs = _dealt(_later(lists), members, _number_of_pairs(members, *group))
+    return collect_owners(pairs).select("person_a", "person_b", "common")
 
 
 def pair_counts(edges: DataFrame) -> DataFrame:
     """``person_a, person_b, n_common``: the number of owners per pair."""
-    # Each (owner, a, b) appears once because edges are distinct; as in
-    # collect_owners, a pair rarely repeats within a task, so shuffle first.
-    return (owner_pairs(edges).repartition("person_a", "person_b")
-            .groupBy("person_a", "person_b")
-            .agg(F.count(F.lit(1)).alias("n_common")))
+    # Each (owner, a, b) appears once because edges are distinct.
+    return (owner_pairs(edges).groupBy("person_a", "part", "person_b")
+            .agg(F.count(F.lit(1)).alias("n_common"))
+            .select("person_a", "person_b", "n_common"))
 
 
 def top_common_pairs(edges: DataFrame, k: int = 100) -> DataFrame:

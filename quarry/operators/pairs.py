@@ -50,3 +50,32 @@ def pairs_within_groups(members: DataFrame, group: list[str], member: str,
     return (left.join(right, [*group, "_bl", "_br"])
             .where(F.col("a") < F.col("b"))
             .select(*group, "a", "b"))
+
+
+def lists_within_groups(members: DataFrame, group: list[str], member: str,
+                        size_col: str | None = None,
+                        block: int = DEFAULT_BLOCK) -> DataFrame:
+    """``group..., these, those``: sorted lists of members, of at most about ``block`` each.
+
+    Every ordered pair of a group's members stands in exactly one row, its
+    first member in ``these`` and its second in ``those``; so does every
+    member with itself. A list takes far less room in a shuffle than its
+    pairs. A group up to ``block`` members has one row. ``members`` and
+    ``size_col`` are as in ``pairs_within_groups``.
+    """
+    if size_col is None:
+        sizes = members.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
+        tagged = members.join(sizes, group)
+    else:
+        tagged = members.withColumn("_size", F.col(size_col))
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(block))).cast("int")
+    lists = (tagged.withColumn("_blocks", blocks)
+             .withColumn("_blk", F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int"))
+             .groupBy(*group, "_blocks", "_blk")
+             .agg(F.sort_array(F.collect_list(member)).alias("_list")))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    left = lists.select(*group, F.col("_blk").alias("_bl"), every_block.alias("_br"),
+                        F.col("_list").alias("these"))
+    right = lists.select(*group, every_block.alias("_bl"), F.col("_blk").alias("_br"),
+                         F.col("_list").alias("those"))
+    return left.join(right, [*group, "_bl", "_br"]).select(*group, "these", "those")

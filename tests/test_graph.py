@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import graph
-from quarry.operators.pairs import pairs_within_groups
+from quarry.operators.pairs import lists_within_groups, pairs_within_groups
 from quarry.plans import graph as plan
 from quarry.sources.sinks import read_pair_lists
 from tests.helpers import assert_matches_sql, assert_same_rows, duck, spark_rows
@@ -116,3 +117,25 @@ def test_small_blocks_give_the_same_pairs_on_real_lists(spark, sf001):
     small = pairs_within_groups(edges, ["person"], "friend", block=16)
     default = pairs_within_groups(edges, ["person"], "friend")
     assert_same_rows(spark_rows(small), spark_rows(default))
+
+
+def test_lists_hold_every_pair_once_in_few_rows(spark):
+    members = spark.createDataFrame(
+        [("big", f"m{i:03d}") for i in range(60)] + [("small", "x"), ("small", "y")],
+        "g string, m string")
+    whole = lists_within_groups(members, ["g"], "m")
+    assert whole.count() == 2
+    blocked = lists_within_groups(members, ["g"], "m", block=7)
+    assert blocked.where(F.size("these") > 30).isEmpty()
+    plain = members.join(members.withColumnRenamed("m", "n"), "g")
+    for lists in (whole, blocked):
+        pairs = (lists.select("g", F.explode("these").alias("m"), "those")
+                 .select("g", "m", F.explode("those").alias("n")))
+        assert_same_rows(spark_rows(pairs), spark_rows(plain))
+
+
+@pytest.mark.parametrize("query,sql", [CASES[2], CASES[4]], ids=["merged", "unmerged"])
+def test_popular_people_are_dealt_pair_by_pair(spark, sf0001, monkeypatch, query, sql):
+    monkeypatch.setattr(graph, "POPULAR", 12)
+    monkeypatch.setattr(graph, "PAIRS_PER_TASK", 300)
+    assert_matches_sql(query(spark, sf0001), duck(sf0001), sql)
