@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import graph
-from quarry.operators.ranking import number_rows
 from quarry.session import checkpoint_root
 from quarry.sources.sinks import write_pair_lists
 from quarry.sources.tables import read_table
@@ -113,7 +114,8 @@ def friend_edges_job(spark: SparkSession, input_path: str | list[str],
 
 
 def common_friends_job(spark: SparkSession, input_path: str | list[str], output_path: str,
-                       merged_path: str, symmetric: bool = False) -> dict:
+                       merged_path: str, symmetric: bool = False,
+                       compression: str | None = None) -> dict:
     """Common friends from list files, with merged lists saved between stages.
 
     Stage one merges every person's lines and writes the merged lists to
@@ -121,8 +123,8 @@ def common_friends_job(spark: SparkSession, input_path: str | list[str], output_
     friend, de-duplicated and sorted by person then friend.  No list is
     gathered into one row, so a person listing a large share of all names
     does not become one huge record.  Stage two reads the lists back, pairs
-    them and writes ``[a,b]<TAB>[x,y]`` lines ordered by a then b.  Returns
-    the number of lines read.
+    them and writes ``[a,b]<TAB>[x,y]`` lines ordered by a then b, in files
+    packed by ``compression`` if given.  Returns the number of lines read.
     """
     seen = Observation("friend_lines")
     lines = read_friend_lines(spark, input_path).observe(
@@ -131,17 +133,27 @@ def common_friends_job(spark: SparkSession, input_path: str | list[str], output_
     if symmetric:
         edges = graph.symmetric_edges(edges)
     edges.orderBy("person", "friend").write.mode("overwrite").parquet(merged_path)
-    write_pair_lists(graph.common_friends(read_merged_lists(spark, merged_path)), output_path)
+    pairs = graph.common_friends(read_merged_lists(spark, merged_path), in_order=True)
+    write_pair_lists(pairs, output_path, in_order=True, compression=compression)
     return dict(seen.get)
 
 
 def read_pair_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``position, line`` of the pair lists written by ``common_friends_job``, in file order."""
+    """``position, line`` of the pair lists written by ``common_friends_job``, in file order.
+
+    Lines are numbered within their file, after the lines of the files before.
+    """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
-    order = [F.col("file"), F.col("split"), F.col("place")]
-    return number_rows(lines, order, "position").select("position", "line")
+    # One small row per file.
+    sizes = sorted(lines.groupBy("file").agg(F.count(F.lit(1)).alias("n")).collect())
+    before = [0, *accumulate(row["n"] for row in sizes)]
+    starts = spark.createDataFrame([(row["file"], n) for row, n in zip(sizes, before)],
+                                   "file string, before bigint")
+    place = F.row_number().over(Window.partitionBy("before").orderBy("split", "place"))
+    return (lines.join(F.broadcast(starts), "file").drop("file")
+            .select((F.col("before") + place).alias("position"), "line"))
 
 
 def read_merged_lists(spark: SparkSession, merged_path: str) -> DataFrame:

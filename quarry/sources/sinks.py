@@ -61,12 +61,17 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
             .select((F.col("before") + 1).alias("position"), "line"))
 
 
-def write_pair_lists(pairs: DataFrame, path: str) -> None:
-    """``[a,b]<TAB>[x,y]`` lines ordered by a then b, across sorted part files."""
+def write_pair_lists(pairs: DataFrame, path: str, in_order: bool = False,
+                     compression: str | None = None) -> None:
+    """``[a,b]<TAB>[x,y]`` lines ordered by a then b, across sorted part files.
+
+    ``in_order`` says that ``pairs`` are sorted already. ``compression`` names
+    a codec for the files, such as ``gzip``; Spark reads them back alike.
+    """
     value = F.format_string(
         "[%s,%s]\t[%s]", "person_a", "person_b", F.array_join("common", ","))
-    lines = pairs.select("person_a", "person_b", value.alias("value"))
-    _write_lines(lines, path, [F.col("person_a"), F.col("person_b")], single_file=False)
+    lines = pairs if in_order else pairs.orderBy("person_a", "person_b")
+    lines.select(value.alias("value")).write.mode("overwrite").text(path, compression=compression)
 
 
 def read_pair_lists(spark: SparkSession, path: str) -> DataFrame:

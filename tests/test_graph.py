@@ -134,8 +134,22 @@ def test_lists_hold_every_pair_once_in_few_rows(spark):
         assert_same_rows(spark_rows(pairs), spark_rows(plain))
 
 
-@pytest.mark.parametrize("query,sql", [CASES[2], CASES[4]], ids=["merged", "unmerged"])
+@pytest.mark.parametrize("query,sql", [CASES[2], CASES[4]],
+                         ids=["merged", "unmerged"])
 def test_popular_people_are_dealt_pair_by_pair(spark, sf0001, monkeypatch, query, sql):
     monkeypatch.setattr(graph, "POPULAR", 12)
     monkeypatch.setattr(graph, "PAIRS_PER_TASK", 300)
     assert_matches_sql(query(spark, sf0001), duck(sf0001), sql)
+
+
+def test_lines_are_numbered_across_packed_files(spark, sf0001, tmp_out, monkeypatch):
+    monkeypatch.setattr(graph, "POPULAR", 12)
+    monkeypatch.setattr(graph, "PAIRS_PER_TASK", 300)
+    out = os.path.join(tmp_out, "pairs")
+    plan.common_friends_job(spark, os.path.join(sf0001, "friend_lines.parquet"), out,
+                            os.path.join(tmp_out, "merged"), compression="gzip")
+    assert sum(name.endswith(".txt.gz") for name in os.listdir(out)) > 1
+    got = plan.read_pair_lines(spark, out).orderBy("position").collect()
+    pairs = plan.common_friends(spark, sf0001).orderBy("person_a", "person_b").collect()
+    assert [tuple(r) for r in got] == [
+        (i, f"[{p.person_a},{p.person_b}]\t[{','.join(p.common)}]") for i, p in enumerate(pairs, 1)]
