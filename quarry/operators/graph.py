@@ -175,18 +175,22 @@ def friend_counts(edges: DataFrame) -> DataFrame:
 def recommendations(edges: DataFrame, k: int = 10) -> DataFrame:
     """Up to ``k`` people per person, not yet listed, by number of common friends.
 
-    The per-person limit plans as a partial group limit before the shuffle,
-    so a popular person's candidates are cut to ``k`` per task first.
+    Everyone on a list is sent the whole list, and their own list marked as
+    listed, so one shuffle serves to count candidates and to drop those listed.
+    The per-person limit plans as a partial group limit before its shuffle.
     """
-    counts = pair_counts(edges)
-    # Each counted pair gives a row for both people, from one pass.
-    both = counts.select(F.explode(F.array(
-        F.struct(F.col("person_a").alias("person"), F.col("person_b").alias("candidate"),
-                 "n_common"),
-        F.struct(F.col("person_b").alias("person"), F.col("person_a").alias("candidate"),
-                 "n_common"))).alias("_row")).select("_row.*")
-    listed = edges.select("person", F.col("friend").alias("candidate"))
-    fresh = both.join(listed, ["person", "candidate"], "left_anti")
+    lists = lists_within_groups(edges, ["person"], "friend")
+    met = (lists.select(F.explode("these").alias("person_a"), "those")
+           .select("person_a", F.lit(False).alias("listed"),
+                   F.filter("those", lambda b: b != F.col("person_a")).alias("others")))
+    own = edges.select(F.col("person").alias("person_a"), F.lit(True).alias("listed"),
+                       F.array("friend").alias("others"))
+    fresh = (_dealt(met.unionByName(own), edges, 2 * _number_of_pairs(edges, "person"))
+             .groupBy("person_a", "part", "person_b")
+             .agg(F.count(F.lit(1)).alias("n_common"), F.max("listed").alias("listed"))
+             .where(~F.col("listed"))
+             .select(F.col("person_a").alias("person"), F.col("person_b").alias("candidate"),
+                     "n_common"))
     order = Window.partitionBy("person").orderBy(F.col("n_common").desc(), F.col("candidate"))
     return (fresh.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k)

@@ -134,8 +134,8 @@ def test_lists_hold_every_pair_once_in_few_rows(spark):
         assert_same_rows(spark_rows(pairs), spark_rows(plain))
 
 
-@pytest.mark.parametrize("query,sql", [CASES[2], CASES[4]],
-                         ids=["merged", "unmerged"])
+@pytest.mark.parametrize("query,sql", [CASES[2], CASES[4], CASES[8]],
+                         ids=["merged", "unmerged", "recommendations"])
 def test_popular_people_are_dealt_pair_by_pair(spark, sf0001, monkeypatch, query, sql):
     monkeypatch.setattr(graph, "POPULAR", 12)
     monkeypatch.setattr(graph, "PAIRS_PER_TASK", 300)
