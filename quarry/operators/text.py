@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import token_array
 from quarry.operators.ranking import top_k
 from quarry.operators.sketches import approx_distinct, heavy_hitters
+from quarry.session import checkpoint_root
 
 
 def tokens(lines: DataFrame, col: str = "line", fold_case: bool = False) -> DataFrame:
@@ -100,15 +101,35 @@ def keywords(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k:
     The score is ``n * ln((N + 1) / (df + 1))``: occurrences in the document,
     number of documents, documents that hold the word. Ties go to the word
     that sorts first. A document without words has no rows.
+
+    Texts are shuffled once by document. The spread of common words is known to
+    every task, and that of the others lies below ``rare``, which bounds their
+    scores. Only words that can still be among the ``k`` best are then joined
+    with their exact spread.
     """
     n_docs = docs.count()
-    words = docs.select(id_col, F.explode(token_array(F.col(text_col), True)).alias("word"))
+    rare = max(n_docs // 1000, 2)
+    words = (docs.select(id_col, text_col).repartition(id_col)
+             .select(id_col, F.explode(token_array(F.col(text_col), True)).alias("word")))
     found = (words.where(F.length("word") >= min_length)
              .groupBy(id_col, "word").agg(F.count(F.lit(1)).alias("n")))
-    spread = found.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    score = F.col("n") * F.log(F.lit(n_docs + 1.0) / (F.col("df") + 1))
+    checkpoint_root(docs.sparkSession)
+    spread = found.groupBy("word").agg(F.count(F.lit(1)).alias("df")).checkpoint(eager=True)
+
+    def score(df: Column) -> Column:
+        return F.col("n") * F.log(F.lit(n_docs + 1.0) / (df + 1))
+
+    common = spread.where(F.col("df") >= rare).withColumnRenamed("df", "known")
+    least = Window.partitionBy(id_col).orderBy(F.col("least").desc())
+    hopeful = (found.join(F.broadcast(common), "word", "left")
+               .withColumn("least", score(F.coalesce("known", F.lit(rare))))
+               .withColumn("most", score(F.coalesce("known", F.lit(1))))
+               .withColumn("place", F.row_number().over(least))
+               .withColumn("bar", F.min(F.when(F.col("place") <= k, F.col("least")))
+                           .over(Window.partitionBy(id_col)))
+               .where(F.col("most") >= F.col("bar")).select(id_col, "word", "n"))
     order = Window.partitionBy(id_col).orderBy(F.col("score").desc(), F.col("word"))
-    return (found.join(spread, "word").withColumn("score", score)
+    return (hopeful.join(spread, "word").withColumn("score", score(F.col("df")))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select(id_col, "rank", "word", "n", "df", "score"))
 
