@@ -197,29 +197,44 @@ def recommendations(edges: DataFrame, k: int = 10) -> DataFrame:
             .select("person", "rank", "candidate", "n_common"))
 
 
+def lists_in_place(edges: DataFrame) -> DataFrame:
+    """``edges`` kept in memory or on disk, with everyone's friends in one task."""
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, -(-edges.count() // PAIRS_PER_TASK))
+    return edges.repartition(tasks, "person").sortWithinPartitions("person").persist()
+
+
+def passed_on(lists: DataFrame, scores: DataFrame) -> DataFrame:
+    """``person, received``: the sum of what people get from everyone who lists them."""
+    passed = scores.where(F.col("n_friends") > 0).select(
+        "person", (F.col("score") / F.col("n_friends")).alias("part"))
+    return (lists.join(passed, "person")
+            .groupBy(F.col("friend").alias("person")).agg(F.sum("part").alias("received")))
+
+
 def influence(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """``person, score, n_listed_by``: PageRank after exactly ``steps`` steps.
 
     Everyone passes their score on in equal parts to the people they list;
     the score of people who list nobody goes to all alike. Scores are stored
     after each step, so plans stay short and a lost executor costs one step.
+    The lists are dealt to tasks once and stay there; a task adds up what it
+    passes on to a person before that travels.
     """
     checkpoint_root(edges.sparkSession)
     edges = edges.select("person", "friend").checkpoint(eager=True)
     people = friend_counts(edges).checkpoint(eager=True)
     n = people.count()
+    lists = lists_in_place(edges)
     scores = people.withColumn("score", F.lit(1.0 / max(n, 1)))
     idle = F.sum(F.when(F.col("n_friends") == 0, F.col("score")))
     for _ in range(steps if n else 0):
         spread = scores.agg(idle).first()[0] or 0.0
-        passed = scores.where(F.col("n_friends") > 0).select(
-            "person", (F.col("score") / F.col("n_friends")).alias("part"))
-        received = (edges.join(passed, "person")
-                    .groupBy(F.col("friend").alias("person")).agg(F.sum("part").alias("received")))
+        received = passed_on(lists, scores)
         score = (1 - damping + damping * spread) / n + damping * F.coalesce("received", F.lit(0.0))
         scores = (people.join(received, "person", "left")
                   .select("person", "n_friends", "n_listed_by", score.alias("score"))
                   .checkpoint(eager=True))
+    lists.unpersist()
     return scores.select("person", "score", "n_listed_by")
 
 

@@ -59,6 +59,18 @@ def test_influence_of_nobody(spark):
     assert graph_ops.influence(spark.createDataFrame([], "person string, friend string")).isEmpty()
 
 
+def test_influence_moves_scores_but_not_lists(spark):
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a")], "person string, friend string")
+    scores = graph_ops.friend_counts(edges).withColumn("score", F.lit(1.0))
+    lists = graph_ops.lists_in_place(edges)
+    got = graph_ops.passed_on(lists, scores.hint("merge"))
+    assert {r.person: r.received for r in got.collect()} == {"a": 2.0, "b": 1.0}
+    above_lists = got._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0]
+    lists.unpersist()
+    # The one exchange adds up what each person received.
+    assert "SortMergeJoin" in above_lists and above_lists.count("Exchange hashpartitioning") == 1
+
+
 def test_keywords(spark):
     docs = spark.createDataFrame([(1, "Red fox, red fox: hen"), (2, "fox cow an"), (3, None)],
                                  "doc_id bigint, text string")
