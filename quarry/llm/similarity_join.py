@@ -9,8 +9,8 @@ differences and there the two share their signatures.
 Equal sets form one class. Classes that share a signature are first compared
 with the hub of the group, the class that shares most signatures, and every
 comparison is exact. The hub then leaves, and the groups that still hold
-unconnected classes choose another, until a round connects nothing new. This
-connects large families with work that grows with their rows. In the groups
+unconnected classes choose another, until a round connects hardly anything new.
+This connects large families with work that grows with their rows. In the groups
 that are still open, every two unconnected classes are then compared, so no
 link between classes that share a signature stays unseen. Outlines of the sets
 rule out most of these pairs before their texts are read.
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -40,6 +40,8 @@ SIGNATURES = 56
 OUTLINE = 8
 #: Members of a group that meet those of another block in one task.
 BLOCK = 256
+#: A round of hubs that finds no more links than this is the last.
+FEW_LINKS = 256
 
 
 def signatures(shingles: np.ndarray) -> np.ndarray:
@@ -141,12 +143,25 @@ def _exact_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _candidates(described: DataFrame) -> DataFrame:
-    """Rows (signature, class) of every signature that several classes share."""
+    """Rows (signature, set_key, weight) of every signature that several classes share.
+
+    ``weight`` is the number of signatures that a class shares. Signatures with
+    the same classes are merged into one.
+    """
     signed = described.select(F.explode("signatures").alias("signature"), "set_key")
     group = Window.partitionBy("signature")
-    return (signed.withColumn("least", F.min("set_key").over(group))
-            .withColumn("most", F.max("set_key").over(group))
-            .where(F.col("least") < F.col("most")).select("signature", "set_key").distinct())
+    shared = (signed.withColumn("least", F.min("set_key").over(group))
+              .withColumn("most", F.max("set_key").over(group))
+              .where(F.col("least") < F.col("most")).select("signature", "set_key").distinct())
+    merged = (shared.select(_content(group).alias("signature"), "set_key")
+              .groupBy("signature", "set_key").agg(F.count(F.lit(1)).alias("merged")))
+    return merged.select("signature", "set_key",
+                         F.sum("merged").over(Window.partitionBy("set_key")).alias("weight"))
+
+
+def _content(group: WindowSpec) -> Column:
+    """A number that tells which classes a group has; groups with the same classes share it."""
+    return F.xxhash64(F.bit_xor(F.xxhash64("set_key")).over(group), F.count(F.lit(1)).over(group))
 
 
 def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -170,8 +185,7 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                    F.min("id").alias("first_id"),
                    F.coalesce(F.min_by("text_key", "id"), F.min("text_key")).alias("first_text")))
     members = stored(spark, _candidates(described), "signature-groups")
-    central = members.groupBy("set_key").agg(F.count(F.lit(1)).alias("weight"))
-    members = stored(spark, members.join(central, "set_key"), "weighted-groups")
+    central = members.select("set_key").distinct()
     # Ids can be null or repeated, so the text itself tells which row belongs to the class.
     involved = stored(spark, classes.join(central, "set_key")
                       .select("set_key", F.xxhash64("first_id", "first_text").alias("row_key")),
@@ -189,24 +203,23 @@ def _connected(members: DataFrame, texts: DataFrame) -> DataFrame | None:
     """Components of the similar classes that share a signature; None if no two are similar."""
     links, components = None, None
     while True:
-        hubs = members.groupBy("signature").agg(
-            F.max(F.struct("weight", "set_key"))["set_key"].alias("hub"))
-        members = members.join(hubs, "signature").where(F.col("set_key") != F.col("hub"))
+        hub = F.max(F.struct("weight", "set_key")).over(Window.partitionBy("signature"))
+        members = members.withColumn("hub", hub["set_key"]).where(F.col("set_key") != F.col("hub"))
         pairs = members.select(F.col("set_key").alias("a"), F.col("hub").alias("b")).distinct()
         if components is not None:
             pairs = _apart(pairs, components)
         found = stored(texts.sparkSession, _exact_links(pairs, texts), "links")
-        if found.isEmpty():
-            break
         links = found if links is None else links.unionAll(found)
+        if found.count() <= FEW_LINKS:
+            break
         components = connected_components(links)
         members = stored(texts.sparkSession, _unconnected(members.drop("hub"), components),
                          "open-groups")
-    found = stored(texts.sparkSession,
-                   _exact_links(_open_pairs(members, components, texts), texts), "last-links")
-    if not found.isEmpty():
-        components = connected_components(found if links is None else links.unionAll(found))
-    return components
+    last = stored(texts.sparkSession,
+                  _exact_links(_open_pairs(members, components, texts), texts), "last-links")
+    if found.isEmpty() and last.isEmpty():
+        return components
+    return connected_components(links.unionAll(last))
 
 
 def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
@@ -229,14 +242,11 @@ def _unconnected(members: DataFrame, components: DataFrame | None) -> DataFrame:
     else:
         placed = (placed.join(components.withColumnRenamed("node", "set_key"), "set_key", "left")
                   .withColumn("part", F.coalesce("component", "set_key")).drop("component"))
-    open_groups = (placed.groupBy("signature")
-                   .agg(F.min("part").alias("x"), F.max("part").alias("y"),
-                        F.count(F.lit(1)).alias("members"),
-                        F.bit_xor(F.xxhash64("set_key")).alias("content"))
-                   .where(F.col("x") < F.col("y"))
-                   .groupBy("content", "members").agg(F.min("signature").alias("signature"))
-                   .drop("content"))
-    return placed.join(open_groups, "signature")
+    group = Window.partitionBy("signature")
+    return (placed.withColumn("members", F.count(F.lit(1)).over(group))
+            .withColumn("least", F.min("part").over(group)).withColumn("most", F.max("part").over(group))
+            .withColumn("signature", _content(group)).where(F.col("least") < F.col("most"))
+            .drop("least", "most").dropDuplicates(["signature", "set_key"]))
 
 
 def _open_pairs(members: DataFrame, components: DataFrame | None, texts: DataFrame) -> DataFrame:

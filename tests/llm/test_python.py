@@ -155,6 +155,18 @@ def test_texts_with_repeated_or_null_ids_are_linked(spark):
         (0, 4), (1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
 
 
+def test_signatures_of_the_same_classes_are_merged(spark):
+    described = spark.createDataFrame(
+        [(1, [10, 11, 12, 13]), (1, [10, 11]), (2, [10, 11, 12, 14]), (3, [12, 15])],
+        "set_key long, signatures array<long>")
+    found = similarity_join._candidates(described).collect()
+    groups = {}
+    for row in found:
+        groups.setdefault(row["signature"], set()).add((row["set_key"], row["weight"]))
+    assert len(found) == 5
+    assert sorted(map(sorted, groups.values())) == [[(1, 3), (2, 3)], [(1, 3), (2, 3), (3, 1)]]
+
+
 def test_outlines_differ_no_more_than_the_sets():
     rng = np.random.default_rng(6)
     for size in (0, 1, 9, 300, 5000):
