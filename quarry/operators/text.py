document_keywords: size tasks by the length of the texts

Symptom: document_keywords spilled to disk, because Spark cut its tasks by the packed size of the texts while their words take many times that room.
Evidence: on 0.51 GB of documents with Spark's default partition sizes and 3 GB for 8 cores, 9 tasks counted all words and spilled 4,241 MB (event log).
Fix: texts are dealt to one task per 16 MB of text, so each task holds few enough words to count and rank them in memory.
Effect: at 1 GB of input CPU 1504 -> 1310 s, shuffle 3.27 -> 3.47 GB, spill 1.47 -> 0.00 GB, read 1.94 -> 2.90 GB, longest task 57 -> 12 s, peak JVM execution memory of a task 3123 -> 573 MB; at 6 GB of input CPU 7324 -> 6019 s, shuffle 21.70 -> 22.59 GB, spill 0.84 -> 0.00 GB, read 11.78 -> 17.64 GB, longest task 50 -> 12 s, peak JVM execution memory of a task 2552 -> 709 MB; with hot keys, at 1 GB of input CPU 515 -> 432 s, shuffle 0.86 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.53 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 873 -> 537 MB.

@@ -17,6 +17,9 @@ from quarry.operators.ranking import top_k
 from quarry.operators.sketches import approx_distinct, heavy_hitters
 from quarry.session import checkpoint_root
 
+#: Bytes of text whose words a task counts and ranks in memory.
+TEXT_PER_TASK = 16_000_000
+
 
 def tokens(lines: DataFrame, col: str = "line", fold_case: bool = False) -> DataFrame:
     """One ``word`` row per token of every line."""
@@ -102,14 +105,16 @@ def keywords(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k:
     number of documents, documents that hold the word. Ties go to the word
     that sorts first. A document without words has no rows.
 
-    Texts are shuffled once by document. The spread of common words is known to
-    every task, and that of the others lies below ``rare``, which bounds their
-    scores. Only words that can still be among the ``k`` best are then joined
-    with their exact spread.
+    Texts are shuffled by document. Their words take many times the room of a
+    packed text, so the number of tasks follows from the length of the texts.
+    The spread of common words is known to every task, and that of the others
+    lies below ``rare``, which bounds their scores. Only words that can still be
+    among the ``k`` best are then joined with their exact spread.
     """
-    n_docs = docs.count()
+    n_docs, length = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length(text_col))).first()
     rare = max(n_docs // 1000, 2)
-    words = (docs.select(id_col, text_col).repartition(id_col)
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, -(-(length or 0) // TEXT_PER_TASK))
+    words = (docs.select(id_col, text_col).repartition(tasks, id_col)
              .select(id_col, F.explode(token_array(F.col(text_col), True)).alias("word")))
     found = (words.where(F.length("word") >= min_length)
              .groupBy(id_col, "word").agg(F.count(F.lit(1)).alias("n")))

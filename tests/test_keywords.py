@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
+from quarry.operators import text as operators
 from quarry.operators.text import keywords
 
 
@@ -37,3 +39,18 @@ def test_words_are_counted_without_a_shuffle_of_their_own(spark):
     assert "Exchange hashpartitioning(doc_id" in plan
     assert not [line for line in plan.splitlines()
                 if "Exchange hashpartitioning(doc_id" in line and "word#" in line]
+
+
+def test_longer_texts_are_dealt_to_more_tasks(spark, monkeypatch):
+    docs = spark.createDataFrame(_docs(), "doc_id long, text string")
+    whole = keywords(docs).orderBy("doc_id", "rank").collect()
+    monkeypatch.setattr(operators, "TEXT_PER_TASK", 20)
+    found = keywords(docs)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(doc_id#\w+, (\d+)\), REPARTITION", plan)]
+    assert tasks == [-(-sum(len(text or "") for _, text in _docs()) // 20)]
+    assert found.orderBy("doc_id", "rank").collect() == whole
+
+
+def test_no_documents(spark):
+    assert keywords(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
