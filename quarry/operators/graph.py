common_friends_symmetric: shuffle lists of partners as JSON text

Symptom: common_friends_symmetric shuffled many times what it reads, most of it lists of partners.
Evidence: on 63,123 list lines, 141 of 228 MB shuffled were these lists; an array spends 8 bytes on the place of each name and fills names up to 8 bytes.
Fix: the lists cross the shuffle as JSON text and are parsed in the task that combines the pairs. All queries on common friends share this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1941 -> 1547 s, shuffle 2.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 491 -> 457 MB; at 6 GB of input CPU 8923 -> 7799 s, shuffle 19.39 -> 12.52 GB, spill 11.12 -> 9.66 GB, read 0.19 -> 0.19 GB, longest task 64 -> 80 s, peak JVM execution memory of a task 1929 -> 2290 MB; with hot keys, at 1 GB of input CPU 1546 -> 1609 s, shuffle 2.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 491 -> 457 MB.

@@ -67,10 +67,12 @@ def _dealt(rows: DataFrame, members: DataFrame, n_pairs: int, in_order: bool = F
     """``rows`` (person_a, others, ...) dealt by person, with one ``person_b`` per row.
 
     A person's partners travel as lists and become single rows only in the task
-    that combines them. People on very many lists are dealt pair by pair, so
-    none of them fills a task: ``part`` is then the partner, else empty. Equal
-    pairs always meet, and ``in_order`` deals ranges, first by person_a, then
-    by person_b. Tasks are many enough to sort their pairs in memory.
+    that combines them. The lists travel as JSON text, which takes about half
+    the room of an array in a shuffle. People on very many lists are dealt pair
+    by pair, so none of them fills a task: ``part`` is then the partner, else
+    empty. Equal pairs always meet, and ``in_order`` deals ranges, first by
+    person_a, then by person_b. Tasks are many enough to sort their pairs in
+    memory.
     """
     popular = (members.groupBy(F.col("friend").alias("person_a")).agg(F.count(F.lit(1)).alias("_n"))
                .where(F.col("_n") > POPULAR).select("person_a", F.lit(True).alias("_popular")))
@@ -78,11 +80,12 @@ def _dealt(rows: DataFrame, members: DataFrame, n_pairs: int, in_order: bool = F
     whole = F.array(F.struct(F.lit("").alias("part"), F.col("others").alias("others")))
     kept = [c for c in rows.columns if c != "others"]
     rows = (rows.where(F.size("others") > 0).join(F.broadcast(popular), "person_a", "left")
-            .select(*kept, F.inline(F.when(F.col("_popular"), single).otherwise(whole))))
+            .select(*kept, F.inline(F.when(F.col("_popular"), single).otherwise(whole)))
+            .withColumn("others", F.to_json("others")))
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-n_pairs // PAIRS_PER_TASK))
     deal = rows.repartitionByRange if in_order else rows.repartition
     return deal(tasks, "person_a", "part").select(
-        *kept, "part", F.explode("others").alias("person_b"))
+        *kept, "part", F.explode(F.from_json("others", "array<string>")).alias("person_b"))
 
 
 def _number_of_pairs(members: DataFrame, *group: str) -> int:

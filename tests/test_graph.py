@@ -153,3 +153,14 @@ def test_lines_are_numbered_across_packed_files(spark, sf0001, tmp_out, monkeypa
     pairs = plan.common_friends(spark, sf0001).orderBy("person_a", "person_b").collect()
     assert [tuple(r) for r in got] == [
         (i, f"[{p.person_a},{p.person_b}]\t[{','.join(p.common)}]") for i, p in enumerate(pairs, 1)]
+
+
+def test_partners_travel_as_text_and_keep_odd_names(spark):
+    # Made-up names with characters that mean something in JSON or in a list line.
+    names = ["Ann, Lee", 'quo"te', "back\\slash", "new\nline", "[x]", "null", "007", "Zoë", "李雷", " "]
+    edges = spark.createDataFrame([(o, n) for o in ("o1", 'o"2') for n in names],
+                                  "person string, friend string")
+    found = graph.common_friends(edges)
+    assert "to_json" in found._jdf.queryExecution().analyzed().toString()
+    got = {(r.person_a, r.person_b): r.common for r in found.collect()}
+    assert got == {(a, b): ['o"2', "o1"] for a in names for b in names if a.encode() < b.encode()}
