@@ -16,6 +16,9 @@ execution splits that join where a group is hot.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,8 +63,9 @@ def lists_within_groups(members: DataFrame, group: list[str], member: str,
     Every ordered pair of a group's members stands in exactly one row, its
     first member in ``these`` and its second in ``those``; so does every
     member with itself. A list takes far less room in a shuffle than its
-    pairs. A group up to ``block`` members has one row. ``members`` and
-    ``size_col`` are as in ``pairs_within_groups``.
+    pairs. A group up to ``block`` members has one row, made without a join.
+    Groups with a null key have none. ``members`` and ``size_col`` are as in
+    ``pairs_within_groups``.
     """
     if size_col is None:
         sizes = members.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
@@ -73,9 +77,14 @@ def lists_within_groups(members: DataFrame, group: list[str], member: str,
              .withColumn("_blk", F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int"))
              .groupBy(*group, "_blocks", "_blk")
              .agg(F.sort_array(F.collect_list(member)).alias("_list")))
+    named = reduce(and_, (F.col(c).isNotNull() for c in group))
+    whole = lists.where((F.col("_blocks") == 1) & named).select(
+        *group, F.col("_list").alias("these"), F.col("_list").alias("those"))
+    cut = lists.where(F.col("_blocks") > 1)
     every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    left = lists.select(*group, F.col("_blk").alias("_bl"), every_block.alias("_br"),
-                        F.col("_list").alias("these"))
-    right = lists.select(*group, every_block.alias("_bl"), F.col("_blk").alias("_br"),
-                         F.col("_list").alias("those"))
-    return left.join(right, [*group, "_bl", "_br"]).select(*group, "these", "those")
+    left = cut.select(*group, F.col("_blk").alias("_bl"), every_block.alias("_br"),
+                      F.col("_list").alias("these"))
+    right = cut.select(*group, every_block.alias("_bl"), F.col("_blk").alias("_br"),
+                       F.col("_list").alias("those"))
+    crossed = left.join(right, [*group, "_bl", "_br"]).select(*group, "these", "those")
+    return whole.unionByName(crossed)

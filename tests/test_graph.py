@@ -164,3 +164,12 @@ def test_partners_travel_as_text_and_keep_odd_names(spark):
     assert "to_json" in found._jdf.queryExecution().analyzed().toString()
     got = {(r.person_a, r.person_b): r.common for r in found.collect()}
     assert got == {(a, b): ['o"2', "o1"] for a in names for b in names if a.encode() < b.encode()}
+
+
+def test_short_lists_are_made_without_a_join(spark):
+    members = spark.createDataFrame([("g", 2, "x"), ("g", 2, "y"), (None, 1, "z")],
+                                    "g string, n int, m string")
+    found = lists_within_groups(members, ["g"], "m", size_col="n")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Union") and plan.count("Join") == 1
+    assert [tuple(r) for r in found.collect()] == [("g", ["x", "y"], ["x", "y"])]
