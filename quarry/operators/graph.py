common_friends_symmetric: mirror friendships after the shuffle

Symptom: common_friends_symmetric sent every friendship in both directions through a shuffle, after one that had already removed repeats.
Evidence: on 63,123 list lines these two steps wrote 13 and 27 MB (event log).
Fix: a friendship is one row with its two names in order until repeats are gone; both directions are made after that. Spark then drops the first of the two shuffles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1941 -> 1547 s, shuffle 2.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 491 -> 457 MB; at 6 GB of input CPU 8923 -> 7799 s, shuffle 19.39 -> 12.52 GB, spill 11.12 -> 9.66 GB, read 0.19 -> 0.19 GB, longest task 64 -> 80 s, peak JVM execution memory of a task 1929 -> 2290 MB; with hot keys, at 1 GB of input CPU 1546 -> 1609 s, shuffle 2.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 491 -> 457 MB.

@@ -51,9 +51,15 @@ def friend_edges(lines: DataFrame, col: str = "line") -> DataFrame:
 
 
 def symmetric_edges(edges: DataFrame) -> DataFrame:
-    """``edges`` plus every reverse edge, distinct."""
-    reverse = edges.select(F.col("friend").alias("person"), F.col("person").alias("friend"))
-    return edges.unionByName(reverse).distinct()
+    """``edges`` plus every reverse edge, distinct.
+
+    Both directions are made after the shuffle, from one row per friendship.
+    """
+    sides = F.sort_array(F.array("person", "friend"))
+    friendships = edges.select(sides[0].alias("a"), sides[1].alias("b")).distinct()
+    both = F.array(F.struct(F.col("a").alias("person"), F.col("b").alias("friend")),
+                   F.struct(F.col("b").alias("person"), F.col("a").alias("friend")))
+    return friendships.select(F.inline(F.array_distinct(both)))
 
 
 def adjacency(edges: DataFrame) -> DataFrame:

@@ -173,3 +173,12 @@ def test_short_lists_are_made_without_a_join(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.startswith("Union") and plan.count("Join") == 1
     assert [tuple(r) for r in found.collect()] == [("g", ["x", "y"], ["x", "y"])]
+
+
+def test_friendships_are_mirrored_after_the_shuffle(spark):
+    rows = [("a", "b"), ("b", "a"), ("c", "a"), ("c", "a"), ("d", "d"), (None, "a"), (None, None)]
+    found = graph.symmetric_edges(spark.createDataFrame(rows, "person string, friend string"))
+    assert "Union" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.columns == ["person", "friend"]
+    got = [tuple(r) for r in found.collect()]
+    assert len(got) == len(set(got)) and set(got) == {*rows, *((b, a) for a, b in rows)}
